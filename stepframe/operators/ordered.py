@@ -33,10 +33,11 @@ def default_buckets(df: DataFrame) -> int:
 def _hashable(df: DataFrame) -> list[Column]:
     cols = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, T.MapType):
-            cols.append(F.to_json(F.col(f.name)))
+        if "map<" in f.dataType.simpleString():
+            # hashes over maps are not stable in Spark: hash their JSON text instead
+            cols.append(F.to_json(F.col(f"`{f.name}`")))
         else:
-            cols.append(F.col(f.name))
+            cols.append(F.col(f"`{f.name}`"))
     return cols
 
 

@@ -86,7 +86,7 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
         raise ValueError("fraction must be in (0, 1]")
     if fraction == 1:
         return df
-    cols = [F.to_json(F.col(f.name)) if isinstance(f.dataType, T.MapType) else F.col(f.name) for f in df.schema.fields]
+    cols = [F.to_json(F.col(f"`{f.name}`")) if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`") for f in df.schema.fields]
     h = F.xxhash64(F.lit(int(seed)), *cols)
     bucket = F.pmod(h, F.lit(1 << 31))
     return df.where(bucket < F.lit(int(fraction * (1 << 31))))
