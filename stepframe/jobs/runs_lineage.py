@@ -333,3 +333,28 @@ def preview_analysis_step(spark: SparkSession, base: str, page_size: int = 100)
     else:
         result = result.withColumn("page_rows", F.lit(None).cast("array<string>")).withColumn("row_count", F.lit(None).cast("bigint"))
     return result
+
+
+def pivot_count(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per (kind, status) cell of the run log, statuses spread into columns (0 for empty cells)."""
+    from ..operators import reshape
+
+    return reshape.pivot(load(spark, base, "engine_runs"), ["kind"], "status", "duration_ms", "count")
+
+
+PIVOT_COUNT_SQL = """
+SELECT kind, count(*) FILTER (WHERE status = 'failed') AS failed, count(*) FILTER (WHERE status = 'success') AS success
+FROM engine_runs GROUP BY kind
+"""
+
+
+def limit_first_n(spark: SparkSession, base: str) -> DataFrame:
+    """The first 10 runs by creation time then run id, repeats kept."""
+    runs = load(spark, base, "engine_runs").select("run_id", "created_at")
+    return ordering.limit_rows(runs, 10, ["created_at", "run_id"], position="pos").select("pos", "run_id", "created_at")
+
+
+LIMIT_FIRST_N_SQL = """
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY created_at, run_id) AS INTEGER) AS pos, run_id, created_at FROM engine_runs)
+WHERE pos <= 10
+"""
