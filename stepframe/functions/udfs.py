@@ -69,10 +69,16 @@ def check_code(code: str) -> ast.Module:
     return tree
 
 
+def _guarded_import(name, globals=None, locals=None, fromlist=(), level=0):
+    if name.split(".")[0] not in ALLOWED_MODULES:
+        raise ForbiddenCode(f"import of {name!r} is not allowed")
+    return __import__(name, globals, locals, fromlist, level)
+
+
 def compile_function(code: str) -> Callable:
     """The last function defined by checked ``code``, bound to a namespace with safe builtins only."""
     tree = check_code(code)
-    namespace: dict = {"__builtins__": dict(SAFE_BUILTINS), "re": re}
+    namespace: dict = {"__builtins__": {**SAFE_BUILTINS, "__import__": _guarded_import}, "re": re}
     exec(compile(tree, "<catalog function>", "exec"), namespace)  # checked above
     fn_name = [n.name for n in tree.body if isinstance(n, ast.FunctionDef)][-1]
     return namespace[fn_name]

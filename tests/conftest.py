@@ -1,29 +1,24 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 def data_dir(sf: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, sf)
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="stepframe-test-ckpt-")
-    s = (
-        SparkSession.builder.master("local[4]")
-        .appName("stepframe-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", ckpt)
-        .config("spark.driver.memory", "4g")
-        .getOrCreate()
-    )
+    s = SparkSession.builder.master("local[4]").appName("stepframe-tests").config("spark.sql.shuffle.partitions", "8").config(
+        "spark.sql.session.timeZone", "UTC"
+    ).config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false").getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(ckpt)
+    if not s.sparkContext.getCheckpointDir() and not s.conf.get("spark.checkpoint.dir", None):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stepframe-test-ckpt-"))
     yield s
     s.stop()
