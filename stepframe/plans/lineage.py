@@ -5,9 +5,9 @@ analysis that created it also uses it.  Edges: ``produces`` (analysis ->
 datasource it created, for non-internal datasources) and ``uses``
 (datasource -> analysis reading it, except an internal datasource into its own
 producer); edges touch only existing nodes and internal nodes are never
-entered.  Reachability is a breadth-first search run for all start nodes at
-once as joins: one join per hop, each hop's frontier checkpointed so the plan
-stays flat however deep the graph is.
+entered.  Reachability is computed for all start nodes at once by path
+doubling over the edge table (see :func:`closure`), with every
+round checkpointed so its plan stays flat however deep the graph is.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+
 def classify(datasources: DataFrame, uses: DataFrame) -> DataFrame:
     """datasource_id, node_kind (internal / output / source), producer, consumers (distinct analyses using it)."""
     u = uses.select("analysis_id", "datasource_id").distinct()
@@ -43,31 +44,46 @@ def edges(datasources: DataFrame, analyses: DataFrame, uses: DataFrame) -> tuple
     return nodes, e.select("src", "dst")
 
 
-def reach(starts: DataFrame, edge_df: DataFrame, direction: str = "upstream", max_hops: int = 1_000_000) -> DataFrame:
+def closure(edge_df: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Shortest hop count of every reachable pair ``(src, dst, hops)``, nodes reaching themselves at 0.
+
+    Path doubling: each round joins the known distances with themselves, so a
+    path of length L is found after about log2(L) rounds (a breadth-first
+    search needs L).  Each round is checkpointed and the loop stops when a round
+    adds no pair and shortens no distance.
+    """
+    nodes = edge_df.select(F.col("src").alias("n")).union(edge_df.select(F.col("dst").alias("n"))).distinct()
+    d = (
+        edge_df.select("src", "dst", F.lit(1).alias("hops"))
+        .unionByName(nodes.select(F.col("n").alias("src"), F.col("n").alias("dst"), F.lit(0).alias("hops")))
+        .groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        .checkpoint(eager=True)
+    )
+    stats = d.agg(F.count(F.lit(1)), F.sum("hops")).first()
+    for _ in range(max_rounds):
+        a = d.select("src", F.col("dst").alias("_mid"), F.col("hops").alias("_h1"))
+        b = d.select(F.col("src").alias("_mid"), "dst", F.col("hops").alias("_h2"))
+        longer = a.join(b, "_mid").select("src", "dst", (F.col("_h1") + F.col("_h2")).alias("hops"))
+        nd = d.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops")).checkpoint(eager=True)
+        new_stats = nd.agg(F.count(F.lit(1)), F.sum("hops")).first()
+        d = nd
+        if tuple(new_stats) == tuple(stats):
+            break
+        stats = new_stats
+    return d
+
+
+def reach(starts: DataFrame, edge_df: DataFrame, direction: str = "upstream") -> DataFrame:
     """Shortest hop counts from every start: ``starts(start_id)`` -> ``(start_id, node_id, hops)``.
 
     ``upstream`` follows edges backwards (who reaches the start), ``downstream`` forwards.
-    Cycles terminate because a node is visited once per start.
+    Every start reaches itself at 0 hops, also without edges.
     """
+    d = closure(edge_df)
     if direction == "upstream":
-        step = edge_df.select(F.col("dst").alias("_from"), F.col("src").alias("_to"))
+        pairs = d.select(F.col("dst").alias("start_id"), F.col("src").alias("node_id"), "hops")
     else:
-        step = edge_df.select(F.col("src").alias("_from"), F.col("dst").alias("_to"))
-    visited = starts.select("start_id", F.col("start_id").alias("node_id"), F.lit(0).alias("hops"))
-    frontier = visited
-    hops = 0
-    while hops < max_hops:
-        hops += 1
-        nxt = (
-            frontier.join(step, frontier["node_id"] == step["_from"])
-            .select("start_id", F.col("_to").alias("node_id"))
-            .distinct()
-            .join(visited.select("start_id", "node_id"), ["start_id", "node_id"], "left_anti")
-            .withColumn("hops", F.lit(hops))
-            .checkpoint(eager=True)
-        )
-        if nxt.isEmpty():
-            break
-        visited = visited.unionByName(nxt).checkpoint(eager=True)
-        frontier = nxt
-    return visited
+        pairs = d.select(F.col("src").alias("start_id"), F.col("dst").alias("node_id"), "hops")
+    found = pairs.join(starts.select("start_id").distinct(), "start_id", "left_semi").where(F.col("hops") > 0)
+    own = starts.select("start_id", F.col("start_id").alias("node_id"), F.lit(0).alias("hops")).distinct()
+    return own.unionByName(found)

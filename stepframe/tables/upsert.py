@@ -1,24 +1,30 @@
 """A current-state table keyed by record id, merged batch by batch (merge on read).
 
 Each batch of incoming rows is reduced to one row per key (the latest by the
-order columns) and written as its own delta partition; the batch log records
-one snapshot per batch in batch order.  Reading the table takes, per key, the
-latest row over all committed deltas, later batches winning ties.  Re-running
-after a stop writes only batches missing from the log, so no batch is applied
-twice; a batch whose files were written but not logged is rewritten in place.
+order columns).  One merge call writes the reduced rows of all its pending
+batches as one delta folder (a ``batch`` column tells them apart), then the
+batch log records one snapshot per batch, in batch order, pointing at that
+folder.  Reading the table takes, per key, the latest row over the logged
+batches, later batches winning ties.  Re-running after a stop writes only
+batches missing from the log, so no batch is applied twice; a folder written
+by a call that stopped before logging is never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregate import order_struct
 
 
+LOG_SCHEMA = "batch string, snapshot_id bigint, folder string, committed_at timestamp_ntz, rows bigint"
+
+
 class CurrentStateTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order_by: Sequence[str]):
         self.spark = spark
@@ -31,39 +37,41 @@ class CurrentStateTable:
             return self.spark.read.parquet(f"{self.path}/log")
         except Exception as exc:  # nothing committed yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return self.spark.createDataFrame([], "batch string, snapshot_id bigint, committed_at timestamp_ntz, rows bigint")
+                return self.spark.createDataFrame([], LOG_SCHEMA)
             raise
 
-    def committed_batches(self) -> list[str]:
-        return [r[0] for r in self._log().select("batch").orderBy("batch").collect()]  # one row per batch
+    def committed(self) -> list[Row]:
+        """(batch, snapshot_id, folder) of every committed batch, in batch order (one row per batch)."""
+        return self._log().select("batch", "snapshot_id", "folder").orderBy("batch").collect()
 
     def merge(self, rows: DataFrame, batch: F.Column) -> list[str]:
         """Merge every batch of ``rows`` not committed yet; returns the batches applied, in order."""
-        done = self.committed_batches()
+        done = self.committed()
         staged = rows.withColumn("batch", batch.cast("string"))
         if done:
-            staged = staged.where(~F.col("batch").isin(*done))
+            staged = staged.where(~F.col("batch").isin(*[r["batch"] for r in done]))
         others = [c for c in rows.columns if c not in self.key]
         latest = staged.groupBy("batch", *self.key).agg(
             F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), order_struct(rows, self.order_by)).alias("_row")
         )
         deltas = latest.select("batch", *self.key, *[F.col("_row")[c].alias(c) for c in others])
-        deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.path}/deltas")
-        counts = deltas.groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).orderBy("batch").collect()  # one row per batch
+        folder = f"{self.path}/deltas/{uuid.uuid4().hex}"
+        deltas.write.parquet(folder)
+        counts = self.spark.read.parquet(folder).groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).orderBy("batch").collect()
         if not counts:
             return []
         start = len(done)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S.%f")
-        entries = [(r["batch"], start + i + 1, now, r["rows"]) for i, r in enumerate(counts)]
-        self.spark.createDataFrame(entries, "batch string, snapshot_id bigint, committed_at string, rows bigint").withColumn(
-            "committed_at", F.col("committed_at").cast("timestamp_ntz")
-        ).write.mode("append").parquet(f"{self.path}/log")
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entries = [(r["batch"], start + i + 1, folder, now, r["rows"]) for i, r in enumerate(counts)]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
         return [e[0] for e in entries]
 
     def read(self) -> DataFrame:
         """The current state: per key the latest row over all committed batches (later batch wins ties)."""
-        done = self.committed_batches()
-        deltas = self.spark.read.parquet(f"{self.path}/deltas").where(F.col("batch").isin(*done))
+        done = self.committed()
+        folders = sorted({r["folder"] for r in done})
+        batches = [r["batch"] for r in done]
+        deltas = self.spark.read.parquet(*folders).where(F.col("batch").isin(*batches))
         others = [c for c in deltas.columns if c not in self.key and c != "batch"]
         order = F.struct(*[F.col(c) for c in self.order_by[:1]], F.col("batch"), *[F.col(c) for c in self.order_by[1:]])
         cur = deltas.groupBy(*self.key).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), order).alias("_row"))
