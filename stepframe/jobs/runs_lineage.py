@@ -358,3 +358,25 @@ LIMIT_FIRST_N_SQL = """
 SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY created_at, run_id) AS INTEGER) AS pos, run_id, created_at FROM engine_runs)
 WHERE pos <= 10
 """
+
+
+def run_failure_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per analysis and run kind: runs, failures, failure rate, last successful run and mean successful duration."""
+    runs = _runs(spark, base).where(F.col("analysis_id").isNotNull())
+    ok = F.col("status") == "success"
+    out = runs.groupBy("analysis_id", "kind").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("status") == "failed").alias("failed"),
+        F.max(F.when(ok, F.col("created_at"))).alias("last_success_at"),
+        F.avg(F.when(ok, F.col("duration_ms"))).alias("mean_success_ms"),
+    )
+    return out.select("analysis_id", "kind", "runs", "failed", (F.col("failed") / F.col("runs")).alias("failure_rate"), "last_success_at", "mean_success_ms")
+
+
+RUN_FAILURE_RATE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM engine_runs WHERE analysis_id IS NOT NULL)
+SELECT analysis_id, kind, count(*) AS runs, count(*) FILTER (WHERE status = 'failed') AS failed,
+  count(*) FILTER (WHERE status = 'failed') / count(*) AS failure_rate,
+  max(created_at) FILTER (WHERE status = 'success') AS last_success_at, avg(duration_ms) FILTER (WHERE status = 'success') AS mean_success_ms
+FROM r GROUP BY analysis_id, kind
+"""

@@ -359,3 +359,26 @@ def ingest_parquet_dataset(spark: SparkSession, base: str) -> DataFrame:
 
 def schema_json(df: DataFrame) -> str:
     return json.dumps({f.name: f.dataType.simpleString() for f in df.schema.fields})
+
+
+def output_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Per output table: its current main snapshot, when it was committed, how many snapshots exist and the visible row count."""
+    log = _log(spark, base)
+    rows, cur = _latest_rows(spark, base)
+    counts = rows.groupBy("datasource_id").agg(F.count(F.lit(1)).alias("visible_rows"))
+    history = log.groupBy("datasource_id").agg(F.count(F.lit(1)).alias("snapshots"))
+    at = cur.join(log.select("snapshot_id", "committed_at", "operation"), "snapshot_id")
+    out = at.join(history, "datasource_id").join(counts, "datasource_id", "left")
+    return out.select(
+        "datasource_id", F.col("snapshot_id").alias("current_snapshot_id"), "committed_at", "operation", "snapshots",
+        F.coalesce("visible_rows", F.lit(0)).alias("visible_rows"),
+    )
+
+
+OUTPUT_FRESHNESS_SQL = _VISIBLE_CTE + """,
+v AS (""" + _VISIBLE_SELECT + """)
+SELECT c.datasource_id, c.snapshot_id AS current_snapshot_id, l.committed_at, l.operation,
+  (SELECT count(*) FROM snapshot_log h WHERE h.datasource_id = c.datasource_id) AS snapshots,
+  (SELECT count(*) FROM v WHERE v.datasource_id = c.datasource_id) AS visible_rows
+FROM cur c JOIN snapshot_log l ON l.snapshot_id = c.snapshot_id
+"""
