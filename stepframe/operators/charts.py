@@ -40,13 +40,37 @@ def y_aggregate(y: str | None, agg: str = "sum") -> Column:
     }[agg]()
 
 
-def aggregate_table(df: DataFrame, x: str | Column, y: str | None = None, agg: str = "sum", group: str | None = None, x_name: str | None = None) -> DataFrame:
-    """One row per x (and group) with the y aggregate, sorted by x then group, nulls first (bar, line, area)."""
+def aggregate_table(
+    df: DataFrame,
+    x: str | Column,
+    y: str | None = None,
+    agg: str = "sum",
+    group: str | None = None,
+    x_name: str | None = None,
+    sort_by: str = "x",
+    descending: bool = False,
+    custom: str | None = None,
+) -> DataFrame:
+    """One row per x (and group) with the y aggregate (bar, line, area).
+
+    ``sort_by``: ``x`` (default), ``y``, or ``custom`` (the first value of column
+    ``custom`` within the row's x, carried through the aggregation); then group;
+    nulls first.
+    """
     xc = F.col(x) if isinstance(x, str) else x
     xn = x_name or (x if isinstance(x, str) else "x")
     keys = [xc.alias(xn)] + ([F.col(group)] if group else [])
-    out = df.groupBy(*keys).agg(y_aggregate(y, agg).alias("y"))
-    return out.orderBy(*order_exprs([xn] + ([group] if group else [])))
+    aggs = [y_aggregate(y, agg).alias("y")]
+    if sort_by == "custom":
+        if not custom:
+            raise ValueError("sort_by='custom' needs a custom column")
+        aggs.append(F.min(F.col(custom)).alias("_sf_sort"))
+    out = df.groupBy(*keys).agg(*aggs)
+    lead = {"x": xn, "y": "y", "custom": "_sf_sort"}.get(sort_by)
+    if lead is None:
+        raise ValueError("sort_by must be x, y or custom")
+    ordered = out.orderBy(*order_exprs([(lead, descending)] + ([xn] if lead != xn else []) + ([group] if group else [])))
+    return ordered.drop("_sf_sort") if sort_by == "custom" else ordered
 
 
 def bar(df: DataFrame, x: str, y: str | None = None, agg: str = "sum", group: str | None = None) -> DataFrame:
@@ -184,13 +208,26 @@ def date_ordinal(c: Column, kind: str) -> Column:
     raise ValueError(f"unknown ordinal {kind!r}")
 
 
-def group_sort_by_first(bars: DataFrame, x: str, group: str, y: str = "y") -> DataFrame:
-    """Rank non-null groups by their y at their first row in x order (ties by group name); drop null groups.
+def group_sort_by_first(bars: DataFrame, x: str, group: str, y: str = "y", by: str = "first_y", custom: str | None = None) -> DataFrame:
+    """Rank non-null groups and order rows by (group rank, x); rows with a null group drop out.
 
-    The rank table has one row per group, so its window is bounded by the group count.
+    ``by``: ``first_y`` (the group's y at its first row in x order), ``name`` (the
+    group value) or ``first_custom`` (the group's value of ``custom`` at its first
+    row); ties by group name.  The rank table has one row per group, so its
+    window is bounded by the group count.
     """
     kept = bars.where(F.col(group).isNotNull())
-    firsts = kept.groupBy(group).agg(first_value(kept, y, [x]).alias("_sf_first"))
+    if by == "name":
+        key = F.first(F.col(group))
+    elif by == "first_custom":
+        if not custom:
+            raise ValueError("by='first_custom' needs a custom column")
+        key = first_value(kept, custom, [x])
+    elif by == "first_y":
+        key = first_value(kept, y, [x])
+    else:
+        raise ValueError("by must be first_y, name or first_custom")
+    firsts = kept.groupBy(group).agg(key.alias("_sf_first"))
     ranks = firsts.select(group, F.row_number().over(Window.orderBy(F.col("_sf_first").asc_nulls_first(), F.col(group))).cast(T.IntegerType()).alias("group_rank"))
     out = kept.join(ranks, group)
     return out.select(x, group, y, "group_rank").orderBy("group_rank", F.col(x).asc_nulls_first())

@@ -373,3 +373,25 @@ def test_lenient_timestamp(spark):
     df = spark.createDataFrame([(" 2024-02-03 ",), ("2024-02-03T04:05:06Z",), ("02/30/2024",), ("n/a",), ("03/04/2024",)], "s string")
     got = [r[0] for r in df.select(charts.lenient_timestamp(F.col("s"))).collect()]
     assert got == [dt.datetime(2024, 2, 3), dt.datetime(2024, 2, 3, 4, 5, 6), None, None, dt.datetime(2024, 3, 4)]
+
+
+def test_chart_sort_options_and_group_modes(spark):
+    # the chart frame: sums per category A 30, B 70, C 50
+    df = spark.createDataFrame(
+        [("A", 10.0, "x", "b"), ("A", 20.0, "y", "a"), ("B", 30.0, "x", "b"), ("B", 40.0, "y", "a"), ("C", 50.0, "x", "b")],
+        "category string, value double, grp string, grp_rank string",
+    )
+    assert [r[0] for r in charts.bar(df, "category", "value").collect()] == ["A", "B", "C"]
+    by_y = charts.aggregate_table(df, "category", "value", sort_by="y", descending=True)
+    assert [tuple(r) for r in by_y.collect()] == [("B", 70.0), ("C", 50.0), ("A", 30.0)]
+    custom = charts.aggregate_table(df, "category", "value", sort_by="custom", custom="grp_rank", descending=True)
+    assert [r[0] for r in custom.collect()] == ["C", "A", "B"]
+    bars = charts.bar(df, "category", "value", group="grp")
+    by_name = charts.group_sort_by_first(bars, "category", "grp", by="name")
+    assert [(r["grp"], r["group_rank"]) for r in by_name.collect()][:2] == [("x", 1), ("x", 1)]
+    by_custom = charts.group_sort_by_first(bars.join(df.select("grp", "grp_rank").distinct(), "grp"), "category", "grp", by="first_custom", custom="grp_rank")
+    assert by_custom.first()["grp"] == "y"
+    pie = charts.pie(df, "category", "value")
+    assert [r[0] for r in pie.collect()] == ["B", "C", "A"]
+    heat = {(r["x"], r["y"]): r["value"] for r in charts.heatgrid(df, "category", "grp").collect()}
+    assert heat[("A", "x")] == 1 and heat[("C", "x")] == 1
