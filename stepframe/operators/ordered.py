@@ -5,9 +5,9 @@ every row into one task.  These helpers instead *range-partition* the rows on
 (partition keys, order keys, row hash) into ``buckets`` ordered slices, work
 inside each slice with an ordinary window, and stitch the slices together with
 a small per-slice summary table (at most ``buckets`` rows per partition key).
-The row hash as the last range key splits even a single hot key (or a run of
-rows tied on every order key) over many slices, so no task holds more than
-about ``rows / buckets`` rows.
+The row hash and a row id as the last range keys split even a single hot key,
+a run of rows tied on every order key, or many exact copies of one row over
+many slices, so no task holds more than about ``rows / buckets`` rows.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from .common import order_exprs
 
 BUCKET_COL = "_sf_bkt"
 HASH_COL = "_sf_tb"
+ROW_COL = "_sf_row"
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -42,7 +43,7 @@ def _hashable(df: DataFrame) -> list[Column]:
 
 
 def range_buckets(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
-    """Add ``_sf_bkt`` (slice number) and ``_sf_tb`` (row hash tie-breaker).
+    """Add ``_sf_bkt`` (slice number), ``_sf_tb`` (row hash) and ``_sf_row`` (row id) tie-breakers.
 
     Slice numbers follow the order: every row of slice i sorts before every row
     of slice i+1 within the same partition key.  The number of slices is fixed,
@@ -52,8 +53,9 @@ def range_buckets(df: DataFrame, order_by: Sequence, partition_by: Sequence[str]
     executor forces a recomputation.
     """
     n = buckets or default_buckets(df)
-    keyed = df.withColumn(HASH_COL, F.xxhash64(*_hashable(df)))
-    keys = [F.col(c).asc_nulls_first() for c in partition_by] + order_exprs(order_by) + [F.col(HASH_COL).asc()]
+    # the row hash spreads ties over slices; the row id separates exact copies, which hash alike
+    keyed = df.withColumn(HASH_COL, F.xxhash64(*_hashable(df))).withColumn(ROW_COL, F.monotonically_increasing_id())
+    keys = [F.col(c).asc_nulls_first() for c in partition_by] + order_exprs(order_by) + [F.col(HASH_COL).asc(), F.col(ROW_COL).asc()]
     sliced = keyed.repartitionByRange(n, *keys).withColumn(BUCKET_COL, F.spark_partition_id())
     from ..session import checkpoint_dir
 
@@ -83,14 +85,14 @@ def ordered_index(df: DataFrame, order_by: Sequence, partition_by: Sequence[str]
     """
     n = buckets or default_buckets(df)
     r = range_buckets(df, order_by, partition_by, n)
-    w = Window.partitionBy(BUCKET_COL, *partition_by).orderBy(*order_exprs(order_by), F.col(HASH_COL))
+    w = Window.partitionBy(BUCKET_COL, *partition_by).orderBy(*order_exprs(order_by), F.col(HASH_COL), F.col(ROW_COL))
     local = r.withColumn("_sf_local", F.row_number().over(w) - 1)
     counts = r.groupBy(*partition_by, BUCKET_COL).agg(F.count(F.lit(1)).alias("_sf_n"))
     wo = Window.partitionBy(*partition_by).orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*partition_by, BUCKET_COL, F.coalesce(F.sum("_sf_n").over(wo), F.lit(0)).alias("_sf_off"))
     joined = _attach(local, offsets, partition_by, ["_sf_off"])
     return joined.withColumn(out, (F.col("_sf_local") + F.col("_sf_off")).cast(T.LongType())).drop(
-        "_sf_local", "_sf_off", BUCKET_COL, HASH_COL
+        "_sf_local", "_sf_off", BUCKET_COL, HASH_COL, ROW_COL
     )
 
 
@@ -113,7 +115,7 @@ def ordered_fill(
     out = out or column
     n = buckets or default_buckets(df)
     r = range_buckets(df, order_by, partition_by, n)
-    base = Window.partitionBy(BUCKET_COL, *partition_by).orderBy(*order_exprs(order_by), F.col(HASH_COL))
+    base = Window.partitionBy(BUCKET_COL, *partition_by).orderBy(*order_exprs(order_by), F.col(HASH_COL), F.col(ROW_COL))
     whole = base.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     c = F.col(column)
     if direction == "forward":
@@ -132,7 +134,7 @@ def ordered_fill(
     carries = per_slice.select(*partition_by, BUCKET_COL, carry.alias("_sf_carry"))
     joined = _attach(filled, carries, partition_by, ["_sf_carry"])
     return joined.withColumn(out, F.coalesce(F.col("_sf_local"), F.col("_sf_carry"))).drop(
-        "_sf_local", "_sf_edge", "_sf_carry", BUCKET_COL, HASH_COL
+        "_sf_local", "_sf_edge", "_sf_carry", BUCKET_COL, HASH_COL, ROW_COL
     )
 
 

@@ -395,3 +395,14 @@ def test_chart_sort_options_and_group_modes(spark):
     assert [r[0] for r in pie.collect()] == ["B", "C", "A"]
     heat = {(r["x"], r["y"]): r["value"] for r in charts.heatgrid(df, "category", "grp").collect()}
     assert heat[("A", "x")] == 1 and heat[("C", "x")] == 1
+
+
+def test_exact_copies_spread_over_slices(spark):
+    from stepframe.operators.ordered import BUCKET_COL, range_buckets
+
+    copies = spark.range(3000).selectExpr("'same' as k", "1 as o")
+    sliced = range_buckets(copies, ["o"], ["k"], buckets=6)
+    sizes = [r[1] for r in sliced.groupBy(BUCKET_COL).count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 1000
+    idx = ordered_index(copies, ["o"], partition_by=["k"], out="p", buckets=6)
+    assert sorted(r[0] for r in idx.select("p").collect()) == list(range(3000))
