@@ -59,34 +59,34 @@ def _plan(df: DataFrame, check: Mapping, idx: int) -> tuple[list, callable]:
             return [], lambda r: (False, None, f"columns not found: {missing}")
 
     if ctype == "row_count":
-        def judge(r):
+        def assess(r):
             n = r["__rows"]
             lo, hi = _num(cfg.get("min_rows")), _num(cfg.get("max_rows"))
             ok = (lo is None or n >= lo) and (hi is None or n <= hi)
             return ok, float(n), f"{n} rows"
-        return [], judge
+        return [], assess
     if ctype == "column_count":
-        def judge(r):
+        def assess(r):
             n = len(df.columns)
             lo, hi = _num(cfg.get("min_columns")), _num(cfg.get("max_columns"))
             ok = (lo is None or n >= lo) and (hi is None or n <= hi)
             return ok, float(n), f"{n} columns"
-        return [], judge
+        return [], assess
     if ctype == "column_null":
         col = cfg["column"]
         expr = F.count_if(F.col(f"`{col}`").isNull()).alias(k)
 
-        def judge(r):
+        def assess(r):
             n = r["__rows"]
             pct = (r[k] / n * 100) if n else 0.0
             thr = _num(cfg.get("threshold"))
             thr = 0.0 if thr is None else thr
             return pct <= thr, pct, f"null percentage {pct:.2f}%"
-        return [expr], judge
+        return [expr], assess
     if ctype == "null_percentage":
         exprs = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"{k}_{i}") for i, c in enumerate(df.columns)]
 
-        def judge(r):
+        def assess(r):
             n = r["__rows"]
             cells = n * len(df.columns)
             nulls = sum(r[f"{k}_{i}"] for i in range(len(df.columns)))
@@ -94,16 +94,16 @@ def _plan(df: DataFrame, check: Mapping, idx: int) -> tuple[list, callable]:
             thr = _num(cfg.get("threshold"))
             thr = 0.0 if thr is None else thr
             return (thr >= 0 and pct <= thr), pct, f"null percentage {pct:.2f}%"
-        return exprs, judge
+        return exprs, assess
     if ctype == "column_unique":
         col = cfg["column"]
         expr = F.count_distinct(F.struct(F.col(f"`{col}`").alias("v"))).alias(k)
 
-        def judge(r):
+        def assess(r):
             d = r[k]
             exp = _num(cfg.get("expected_unique"))
             return (exp is None or d == exp), float(d), f"{d} distinct values"
-        return [expr], judge
+        return [expr], assess
     if ctype == "column_range":
         col = cfg["column"]
         c = F.col(f"`{col}`")
@@ -111,25 +111,25 @@ def _plan(df: DataFrame, check: Mapping, idx: int) -> tuple[list, callable]:
             c = F.when(~F.isnan(c), c)
         exprs = [F.min(c).cast("double").alias(f"{k}_min"), F.max(c).cast("double").alias(f"{k}_max")]
 
-        def judge(r):
+        def assess(r):
             mn, mx = r[f"{k}_min"], r[f"{k}_max"]
             if mn is None:
                 return False, None, "column has no values"
             lo, hi = _num(cfg.get("min")), _num(cfg.get("max"))
             ok = (lo is None or mn >= lo) and (hi is None or mx <= hi)
             return ok, float(mn), f"range {mn}..{mx}"
-        return exprs, judge
+        return exprs, assess
     # duplicate_percentage
     listed = [c for c in dict.fromkeys(cfg.get("columns") or [])] or list(df.columns)
     expr = F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in listed])).alias(k)
 
-    def judge(r):
+    def assess(r):
         n = r["__rows"]
         pct = (1 - r[k] / n) * 100 if n else 0.0
         thr = _num(cfg.get("threshold"))
         thr = 0.0 if thr is None else thr
         return pct <= thr, pct, f"duplicate percentage {pct:.2f}%"
-    return [expr], judge
+    return [expr], assess
 
 
 def parse_checks(rows: Sequence[Mapping]) -> list[dict]:
@@ -154,8 +154,8 @@ def evaluate_checks(df: DataFrame, checks: Sequence[Mapping]) -> list[tuple]:
         exprs.extend(e)
     row = df.agg(*exprs).first().asDict()
     out = []
-    for c, _, judge in plans:
-        passed, observed, message = judge(row)
+    for c, _, assess in plans:
+        passed, observed, message = assess(row)
         out.append((c["check_id"], c["check_type"], bool(c.get("critical")), bool(passed), observed, message))
     return out
 
