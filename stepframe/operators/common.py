@@ -19,10 +19,6 @@ from pyspark.sql import types as T
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def col_of(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def order_exprs(order_by: Sequence) -> list[Column]:
     """Sort expressions for an order spec, nulls first in both directions."""
     if not order_by:
@@ -42,16 +38,6 @@ def order_exprs(order_by: Sequence) -> list[Column]:
     return out
 
 
-def order_columns(order_by: Sequence) -> list[str]:
-    """Plain column names of an order spec (sort expressions are skipped)."""
-    names = []
-    for item in order_by:
-        if isinstance(item, Column):
-            continue
-        names.append(item[0] if isinstance(item, (tuple, list)) else item)
-    return names
-
-
 def is_numeric(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, NUMERIC_TYPES)
 
@@ -67,10 +53,6 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str = "column") -
         raise ValueError(f"{what} not found: {', '.join(missing)}; available: {', '.join(df.columns)}")
 
 
-def null_safe_join_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def any_of(conds: Sequence[Column], empty: bool = False) -> Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(empty)
 
@@ -86,10 +68,6 @@ def sum_or_zero(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
-def sum_zero_typed(c: Column, dtype: T.DataType) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0).cast(dtype))
-
-
 def max_ignoring_nan(c: Column) -> Column:
     """Max of non-NaN values; NaN only when every non-null value is NaN."""
     return F.coalesce(F.max(F.when(~F.isnan(c), c)), F.max(c))
@@ -102,7 +80,3 @@ def min_ignoring_nan(c: Column) -> Column:
 def n_unique_with_null(c: Column) -> Column:
     """Distinct count where null counts as one more value (struct wrapping keeps it)."""
     return F.count_distinct(F.struct(c.alias("v")))
-
-
-def text_of(c: Column) -> Column:
-    return c.cast(T.StringType())

@@ -142,7 +142,3 @@ def read_back(spark: SparkSession, paths: dict[str, str], schema) -> dict[str, D
 def count_differences(a: DataFrame, b: DataFrame) -> int:
     """Rows in one multiset and not the other (0 when equal as multisets)."""
     return a.exceptAll(b).count() + b.exceptAll(a).count()
-
-
-def non_null(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull())
