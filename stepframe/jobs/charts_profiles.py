@@ -159,14 +159,17 @@ STRING_COLUMNS = ["name", "email", "city", "category", "grp", "date_text", "note
 
 
 def profile_numeric(spark: SparkSession, base: str) -> DataFrame:
+    """Counts, nulls, moments, extremes, exact quartiles and a 20-bin histogram per numeric column."""
     return profile.profile_numeric(_rows(spark, base), NUMERIC_COLUMNS)
 
 
 def profile_string(spark: SparkSession, base: str) -> DataFrame:
+    """Nulls, distinct values, length statistics and the five commonest values per text column."""
     return profile.profile_string(_rows(spark, base), STRING_COLUMNS)
 
 
 def profile_datetime_boolean(spark: SparkSession, base: str) -> DataFrame:
+    """Null counts and extremes of the timestamp columns, true/false counts of is_active."""
     return profile.profile_datetime_boolean(_rows(spark, base), ["event_at", "closed_at", "ingested_at"], ["is_active"])
 
 
@@ -181,15 +184,18 @@ UNION ALL SELECT 'is_active', count(*) - count(is_active), NULL, NULL, count(*)
 
 
 def profile_sampled(spark: SparkSession, base: str) -> DataFrame:
+    """Profile of price and age from a repeatable sample of about 10,000 rows."""
     return profile.profile_sampled(_rows(spark, base), ["price", "age"])
 
 
 def schema_info(spark: SparkSession, base: str) -> DataFrame:
+    """Name, type, nullability, row count and a sample value of every column."""
     out = profile.schema_info(_rows(spark, base))
     return out.select(F.col("position").cast("int").alias("position"), "column_name", "dtype", "nullable", "row_count", "sample_value")
 
 
 def value_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per city value, most frequent first."""
     return profile.value_counts(_rows(spark, base), "city")
 
 
@@ -197,6 +203,7 @@ VALUE_COUNTS_SQL = "SELECT city, count(*) AS count FROM dataset_rows GROUP BY ci
 
 
 def null_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Null count of every column of the main dataset, in one pass."""
     return profile.null_counts(_rows(spark, base))
 
 

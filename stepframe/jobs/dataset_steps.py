@@ -365,6 +365,7 @@ FROM dataset_rows
 # --- strings ----------------------------------------------------------------------------------
 
 def str_case_length(spark: SparkSession, base: str) -> DataFrame:
+    """Upper case, lower case and length in code points of name."""
     df = _rows(spark, base)
     n = F.col("name")
     return df.select("row_id", S.upper(n).alias("name_upper"), S.lower(n).alias("name_lower"), S.length(n).alias("name_len"))
@@ -376,11 +377,13 @@ SELECT row_id, upper(name) AS name_upper, lower(name) AS name_lower, CAST(length
 
 
 def str_title_case(spark: SparkSession, base: str) -> DataFrame:
+    """name in title case, a new word after any character that is not a letter, mark or digit."""
     df = _rows(spark, base)
     return df.select("row_id", S.title(F.col("name")).alias("name_title"))
 
 
 def str_strip_whitespace(spark: SparkSession, base: str) -> DataFrame:
+    """Unicode white space removed from both ends, the start or the end of text columns."""
     df = _rows(spark, base)
     return df.select(
         "row_id", S.strip(F.col("name")).alias("name_strip"), S.lstrip(F.col("city")).alias("city_lstrip"),
@@ -398,6 +401,7 @@ FROM dataset_rows
 
 
 def str_extract_ref(spark: SparkSession, base: str) -> DataFrame:
+    """The five digits of the first reference code in notes, or null."""
     df = _rows(spark, base)
     return df.select("row_id", S.extract(F.col("notes"), r"(?i)ref[- ](\d{5})", 1).alias("ref_code"))
 
@@ -409,6 +413,7 @@ FROM dataset_rows
 
 
 def str_split_take(spark: SparkSession, base: str) -> DataFrame:
+    """email split on a literal ', ' with its first, last and third piece."""
     df = _rows(spark, base)
     parts = S.split_literal(F.col("email"), ", ")
     return df.select(
@@ -425,6 +430,7 @@ FROM dataset_rows
 
 
 def str_slice_replace(spark: SparkSession, base: str) -> DataFrame:
+    """Head and tail slices of name, and notes with reference codes partly masked."""
     df = _rows(spark, base)
     return df.select(
         "row_id",
@@ -445,6 +451,7 @@ FROM dataset_rows
 # --- time -------------------------------------------------------------------------------------
 
 def ts_extract_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar parts of event_at: year to second, quarter, ISO week, weekday Monday 1."""
     df = _rows(spark, base)
     c = F.col("event_at")
     parts = {"year": "year", "month": "month", "day": "day", "hour": "hour", "minute": "minute", "second": "second",
@@ -462,6 +469,7 @@ FROM dataset_rows
 
 
 def ts_add_offset(spark: SparkSession, base: str) -> DataFrame:
+    """event_at shifted by minutes, weeks and calendar months (clamped to month end)."""
     df = _rows(spark, base)
     c = F.col("event_at")
     return df.select(
@@ -481,6 +489,7 @@ FROM dataset_rows
 
 
 def ts_diff_epoch(spark: SparkSession, base: str) -> DataFrame:
+    """Open duration in microseconds and epoch numbers of event_at."""
     df = _rows(spark, base)
     c = F.col("event_at")
     return df.select(
@@ -500,6 +509,7 @@ FROM dataset_rows
 
 
 def ts_truncate_round(spark: SparkSession, base: str) -> DataFrame:
+    """event_at truncated to hour, week and month, and rounded to day and month."""
     df = _rows(spark, base)
     c = F.col("event_at")
     return df.select(
@@ -562,6 +572,7 @@ FROM r GROUP BY account_id
 
 
 def unpivot_values(spark: SparkSession, base: str) -> DataFrame:
+    """price, value and stock melted into (row_id, variable, amount) rows."""
     df = _rows(spark, base)
     return reshape.unpivot(df, ["row_id"], ["price", "value", "stock"], "variable", "amount", cast_to="double")
 
@@ -627,6 +638,7 @@ FROM dataset_rows
 
 
 def topk_smallest(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 cheapest rows (ties by row_id, then ingestion time) with their rank."""
     df = _rows(spark, base).select("row_id", "price", "ingested_at")
     out = ordering.top_k(df, "price", 10, tie_breakers=["row_id", "ingested_at"], rank="rank")
     return out.select("rank", "row_id", "price", "ingested_at")
@@ -654,6 +666,7 @@ SELECT * FROM (
 
 
 def row_count(spark: SparkSession, base: str) -> DataFrame:
+    """Number of rows of the main dataset, repeats included (the cached row count)."""
     return ordering.row_count(_rows(spark, base))
 
 
@@ -667,11 +680,13 @@ def sample_fraction(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_any(spark: SparkSession, base: str) -> DataFrame:
+    """One row per (row_id, account_id); the representative row is arbitrary."""
     df = _rows(spark, base).select("row_id", "account_id", "value", "ingested_at")
     return ordering.dedup_any(df, ["row_id", "account_id"])
 
 
 def dedup_drop_repeated(spark: SparkSession, base: str) -> DataFrame:
+    """Only the rows whose row_id occurs exactly once (exact repeats count twice)."""
     df = _rows(spark, base).select("row_id", "account_id", "value", "ingested_at")
     return ordering.dedup_drop_repeated(df, ["row_id"])
 

@@ -181,6 +181,7 @@ SELECT datasource_id, name, datasource_id IN (SELECT datasource_id FROM analysis
 # --- lineage ----------------------------------------------------------------------------------
 
 def lineage_classify(spark: SparkSession, base: str) -> DataFrame:
+    """Every datasource as source, output or internal intermediate, with producer and consumer count."""
     return lineage.classify(load(spark, base, "datasources"), load(spark, base, "analysis_datasources"))
 
 

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 WORKSPACE_CONF = "stepframe.workspace.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stepframe") -> SparkSession:
-    """A session with the settings the library assumes: UTC, ANSI, AQE, no UI."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "stepframe") -> SparkSession:
+    """A session with the settings the library assumes: UTC, ANSI, AQE, no UI.
+
+    ``master=None`` leaves the master to the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
