@@ -36,7 +36,9 @@ def commit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_pat
     prev = earlier.agg(F.max("snapshot_id")).first()[0]
     if prev is not None:
         at = spark.createDataFrame([(TABLE_ID, int(prev))], "table_id string, snapshot_id bigint")
-        seen = store.read(at).select("file_name", "line_no")
+        # only records of files present in this batch can repeat; compare against those
+        files = good.select("file_name").distinct()
+        seen = store.read(at).select("file_name", "line_no").join(files, "file_name", "left_semi")
         good = good.join(seen, ["file_name", "line_no"], "left_anti")
     if checks:
         results = checks_mod.evaluate_checks(good, checks)

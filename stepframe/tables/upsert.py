@@ -23,6 +23,7 @@ from ..operators.aggregate import order_struct
 
 
 LOG_SCHEMA = "batch string, snapshot_id bigint, folder string, committed_at timestamp_ntz, rows bigint"
+BASE = "base"  # log entries of compactions: their folder holds the whole state up to that snapshot
 
 
 class CurrentStateTable:
@@ -46,7 +47,7 @@ class CurrentStateTable:
 
     def merge(self, rows: DataFrame, batch: F.Column) -> list[str]:
         """Merge every batch of ``rows`` not committed yet; returns the batches applied, in order."""
-        done = self.committed()
+        done = [r for r in self.committed() if not r["batch"].startswith(BASE)]
         staged = rows.withColumn("batch", batch.cast("string"))
         if done:
             staged = staged.where(~F.col("batch").isin(*[r["batch"] for r in done]))
@@ -60,19 +61,53 @@ class CurrentStateTable:
         counts = self.spark.read.parquet(folder).groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).orderBy("batch").collect()
         if not counts:
             return []
-        start = len(done)
+        start = max((r["snapshot_id"] for r in self.committed()), default=0)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entries = [(r["batch"], start + i + 1, folder, now, r["rows"]) for i, r in enumerate(counts)]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
         return [e[0] for e in entries]
 
     def read(self) -> DataFrame:
-        """The current state: per key the latest row over all committed batches (later batch wins ties)."""
+        """The current state: per key the latest row over all committed batches (later batch wins ties).
+
+        Reads the newest compacted base (if any) and the batches logged after it.
+        """
         done = self.committed()
-        folders = sorted({r["folder"] for r in done})
-        batches = [r["batch"] for r in done]
-        deltas = self.spark.read.parquet(*folders).where(F.col("batch").isin(*batches))
+        base = max((r for r in done if r["batch"].startswith(BASE)), key=lambda r: r["snapshot_id"], default=None)
+        later = [r for r in done if not r["batch"].startswith(BASE) and (base is None or r["snapshot_id"] > base["snapshot_id"])]
+        frames = []
+        if base is not None:
+            frames.append(self.spark.read.parquet(base["folder"]))
+        folders = sorted({r["folder"] for r in later})
+        if folders:
+            frames.append(self.spark.read.parquet(*folders).where(F.col("batch").isin(*[r["batch"] for r in later])))
+        if not frames:
+            raise ValueError("the table has no committed batch")
+        deltas = frames[0]
+        for f in frames[1:]:
+            deltas = deltas.unionByName(f)
         others = [c for c in deltas.columns if c not in self.key and c != "batch"]
         order = F.struct(*[F.col(c) for c in self.order_by[:1]], F.col("batch"), *[F.col(c) for c in self.order_by[1:]])
         cur = deltas.groupBy(*self.key).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), order).alias("_row"))
         return cur.select(*self.key, *[F.col("_row")[c].alias(c) for c in others])
+
+    def compact(self) -> int:
+        """Write the current state as a base folder, so reads stop merging every batch since the start.
+
+        The base keeps, per key, the winning row with the batch it came from; later batches still win ties
+        against it by batch order.  Returns the snapshot id of the compaction.
+        """
+        done = self.committed()
+        if not done:
+            raise ValueError("nothing to compact")
+        state = self.read()
+        last = max(r["batch"] for r in done if not r["batch"].startswith(BASE))
+        folder = f"{self.path}/deltas/{uuid.uuid4().hex}"
+        state.withColumn("batch", F.lit(last)).write.parquet(folder)
+        sid = max(r["snapshot_id"] for r in done) + 1
+        rows = self.spark.read.parquet(folder).count()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(f"{BASE}-{sid}", sid, folder, now, rows)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/log"
+        )
+        return sid

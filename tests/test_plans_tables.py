@@ -288,3 +288,21 @@ def test_jobs_run_on_smallest_tables(spark):
     prof = charts_profiles.profile_numeric(spark, base).collect()
     assert [r["column_name"] for r in prof] == charts_profiles.NUMERIC_COLUMNS
     assert all(len(r["histogram"]) in (0, 1, 20) for r in prof)
+
+
+def test_current_state_compaction_keeps_the_state(spark):
+    folder = tempfile.mkdtemp(prefix="state-", dir=os.environ.get("TMPDIR", "/tmp"))
+    rows = spark.createDataFrame(
+        [(k % 7, dt.datetime(2024, 1, 1 + k % 5, k % 3), float(k)) for k in range(60)],
+        "row_id long, ingested_at timestamp_ntz, value double",
+    )
+    day = F.date_format("ingested_at", "yyyy-MM-dd")
+    t = CurrentStateTable(spark, folder, ["row_id"], ["ingested_at", "value"])
+    t.merge(rows.where(F.col("ingested_at") < F.lit("2024-01-03").cast("timestamp_ntz")), day)
+    before = sorted(tuple(r) for r in t.read().collect())
+    t.compact()
+    assert sorted(tuple(r) for r in t.read().collect()) == before
+    t.merge(rows, day)
+    fresh = CurrentStateTable(spark, tempfile.mkdtemp(prefix="state-", dir=os.environ.get("TMPDIR", "/tmp")), ["row_id"], ["ingested_at", "value"])
+    fresh.merge(rows, day)
+    assert sorted(tuple(r) for r in t.read().collect()) == sorted(tuple(r) for r in fresh.read().collect())
