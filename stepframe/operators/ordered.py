@@ -161,29 +161,27 @@ def group_quantiles(
     quantiles = quantiles or {}
     vals = df.where(F.col(value).isNotNull()).select(*group_by, F.col(value).alias("_sf_v"))
     indexed = ordered_index(vals, ["_sf_v"], partition_by=list(group_by), out="_sf_pos", buckets=buckets)
-    stats = vals.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_n"))
+    # counts come from the indexed (checkpointed) rows, so the source is not read a second time
+    stats = indexed.groupBy(*group_by).agg((F.max("_sf_pos") + 1).alias("_n"))
     targets = {name: nearest_rank(F.col("_n"), q) for name, q in quantiles.items()}
     if median:
         targets["_sf_mlo"] = F.floor((F.col("_n") - 1) / 2).cast(T.LongType())
         targets["_sf_mhi"] = F.ceil((F.col("_n") - 1) / 2).cast(T.LongType())
-    stats_t = stats.select(*group_by, "_n", *[e.alias(k) for k, e in targets.items()])
+    ren = {g: f"_sf_g{i}" for i, g in enumerate(group_by)}
+    stats_t = stats.select(*[F.col(g).alias(ren[g]) for g in group_by], "_n", *[e.alias(k) for k, e in targets.items()])
     cond = None
     for g in group_by:
-        c = indexed[g].eqNullSafe(stats_t[g])
+        c = F.col(g).eqNullSafe(F.col(ren[g]))
         cond = c if cond is None else cond & c
-    pos = indexed["_sf_pos"]
     wanted = None
     for k in targets:
-        c = pos == stats_t[k]
+        c = F.col("_sf_pos") == F.col(k)
         wanted = c if wanted is None else wanted | c
     if cond is None:
         joined = indexed.crossJoin(F.broadcast(stats_t))  # stats_t has exactly one row
     else:
         joined = indexed.join(stats_t, cond)
-    picked = joined.where(wanted).select(
-        *[indexed[g] for g in group_by], stats_t["_n"], pos.alias("_sf_pos"), indexed["_sf_v"],
-        *[stats_t[k] for k in targets],
-    )
+    picked = joined.where(wanted).select(*group_by, "_n", "_sf_pos", "_sf_v", *targets)
     aggs = [F.first("_n").alias("_n")]
     for k in targets:
         aggs.append(F.max(F.when(F.col("_sf_pos") == F.col(k), F.col("_sf_v"))).alias(k))
