@@ -26,9 +26,9 @@ ROW_COL = "_sf_row"
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Slices for range bucketing: the session's shuffle partition count."""
+    """Slices for range bucketing: the shuffle partition count, at least the cluster's task slots."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, n)
+    return max(1, n, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _hashable(df: DataFrame) -> list[Column]:
