@@ -263,3 +263,45 @@ SELECT c.check_id, CAST(r.checked_at AS DATE) AS day, count(*) AS runs, count(*)
   (count(*) - count(*) FILTER (WHERE NOT r.passed)) / count(*) AS pass_rate, any_value(c.critical) AS critical
 FROM r JOIN healthchecks c ON r.healthcheck_id = c.check_id GROUP BY c.check_id, CAST(r.checked_at AS DATE)
 """
+
+
+def check_failure_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Per check: results, the longest run of consecutive failed results, and the failed run still open at the end.
+
+    Results are de-duplicated by result_id and ordered by checked_at, then result_id.  Positions come from
+    the distributed ordered index (a check with most of the history is not ranked in one task); runs of
+    failures are islands of equal ``position - position among failures``.
+    """
+    from ..operators.ordered import ordered_index
+
+    res = load(spark, base, "healthcheck_results").dropDuplicates(["result_id"]).select("healthcheck_id", "result_id", "checked_at", "passed")
+    order = ["checked_at", "result_id"]
+    pos = ordered_index(res, order, partition_by=["healthcheck_id"], out="pos")
+    totals = pos.groupBy("healthcheck_id").agg(F.count(F.lit(1)).alias("results"), F.max("pos").alias("_last"))
+    failed = ordered_index(pos.where(~F.col("passed")), order, partition_by=["healthcheck_id"], out="fpos")
+    islands = failed.groupBy("healthcheck_id", (F.col("pos") - F.col("fpos")).alias("_island")).agg(
+        F.count(F.lit(1)).alias("_len"), F.max("pos").alias("_end")
+    )
+    streaks = islands.join(totals.select("healthcheck_id", "_last"), "healthcheck_id").groupBy("healthcheck_id").agg(
+        F.max("_len").alias("longest_failed_run"),
+        F.coalesce(F.max(F.when(F.col("_end") == F.col("_last"), F.col("_len"))), F.lit(0)).alias("open_failed_run"),
+    )
+    out = totals.join(streaks, "healthcheck_id", "left")
+    return out.select(
+        F.col("healthcheck_id").alias("check_id"), "results",
+        F.coalesce("longest_failed_run", F.lit(0)).cast("bigint").alias("longest_failed_run"),
+        F.coalesce("open_failed_run", F.lit(0)).cast("bigint").alias("open_failed_run"),
+    )
+
+
+CHECK_FAILURE_STREAKS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM healthcheck_results),
+p AS (SELECT healthcheck_id, passed, row_number() OVER (PARTITION BY healthcheck_id ORDER BY checked_at, result_id) AS pos,
+        count(*) OVER (PARTITION BY healthcheck_id) AS n FROM r),
+f AS (SELECT healthcheck_id, pos, n, pos - row_number() OVER (PARTITION BY healthcheck_id ORDER BY pos) AS island FROM p WHERE NOT passed),
+i AS (SELECT healthcheck_id, island, count(*) AS len, max(pos) AS last_pos, max(n) AS n FROM f GROUP BY healthcheck_id, island),
+t AS (SELECT healthcheck_id, count(*) AS results FROM r GROUP BY healthcheck_id)
+SELECT t.healthcheck_id AS check_id, t.results, coalesce(max(i.len), 0) AS longest_failed_run,
+  coalesce(max(CASE WHEN i.last_pos = i.n THEN i.len END), 0) AS open_failed_run
+FROM t LEFT JOIN i ON t.healthcheck_id = i.healthcheck_id GROUP BY t.healthcheck_id, t.results
+"""
