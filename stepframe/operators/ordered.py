@@ -160,31 +160,46 @@ def group_quantiles(
     """
     quantiles = quantiles or {}
     vals = df.where(F.col(value).isNotNull()).select(*group_by, F.col(value).alias("_sf_v"))
-    indexed = ordered_index(vals, ["_sf_v"], partition_by=list(group_by), out="_sf_pos", buckets=buckets)
-    stats = vals.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_n"))
-    targets = {name: nearest_rank(F.col("_n"), q) for name, q in quantiles.items()}
+    n = buckets or default_buckets(df)
+    r = range_buckets(vals, ["_sf_v"], list(group_by), n)
+    w = Window.partitionBy(BUCKET_COL, *group_by).orderBy(F.col("_sf_v").asc_nulls_first(), F.col(HASH_COL), F.col(ROW_COL))
+    local = r.select(*group_by, BUCKET_COL, "_sf_v", (F.row_number().over(w) - 1).alias("_sf_local"))
+    # per (group, slice) counts and offsets, and per-group totals: small tables read from the sliced rows
+    counts = r.groupBy(*group_by, BUCKET_COL).agg(F.count(F.lit(1)).alias("_sf_n"))
+    wo = Window.partitionBy(*group_by).orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_sf_off", F.coalesce(F.sum("_sf_n").over(wo), F.lit(0)))
+    totals = counts.groupBy(*group_by).agg(F.sum("_sf_n").cast(T.LongType()).alias("_n"))
+    wanted = {name: nearest_rank(F.col("_n"), q) for name, q in quantiles.items()}
     if median:
-        targets["_sf_mlo"] = F.floor((F.col("_n") - 1) / 2).cast(T.LongType())
-        targets["_sf_mhi"] = F.ceil((F.col("_n") - 1) / 2).cast(T.LongType())
+        wanted["_sf_mlo"] = F.floor((F.col("_n") - 1) / 2).cast(T.LongType())
+        wanted["_sf_mhi"] = F.ceil((F.col("_n") - 1) / 2).cast(T.LongType())
+    items = F.array(*[F.struct(F.lit(k).alias("_sf_name"), e.alias("_sf_t")) for k, e in wanted.items()])
+    targets = totals.select(*group_by, F.inline(items))
+    # each target position falls in exactly one slice of its group: find it and its position inside the slice
     ren = {g: f"_sf_g{i}" for i, g in enumerate(group_by)}
-    stats_t = stats.select(*[F.col(g).alias(ren[g]) for g in group_by], "_n", *[e.alias(k) for k, e in targets.items()])
-    cond = None
+    o = offsets.select(*[F.col(g).alias(ren[g]) for g in group_by], BUCKET_COL, "_sf_n", "_sf_off")
+    cond = (F.col("_sf_t") >= F.col("_sf_off")) & (F.col("_sf_t") < F.col("_sf_off") + F.col("_sf_n"))
     for g in group_by:
-        c = F.col(g).eqNullSafe(F.col(ren[g]))
-        cond = c if cond is None else cond & c
-    wanted = None
-    for k in targets:
-        c = F.col("_sf_pos") == F.col(k)
-        wanted = c if wanted is None else wanted | c
-    if cond is None:
-        joined = indexed.crossJoin(F.broadcast(stats_t))  # stats_t has exactly one row
+        cond = cond & F.col(g).eqNullSafe(F.col(ren[g]))
+    located = targets.join(o, cond).select(
+        *[F.col(ren[g]).alias(f"_sf_k{i}") for i, g in enumerate(group_by)], F.col(BUCKET_COL).alias("_sf_kb"),
+        (F.col("_sf_t") - F.col("_sf_off")).alias("_sf_kl"), "_sf_name",
+    )
+    pick = (F.col(BUCKET_COL) == F.col("_sf_kb")) & (F.col("_sf_local") == F.col("_sf_kl"))
+    for i, g in enumerate(group_by):
+        pick = pick & F.col(g).eqNullSafe(F.col(f"_sf_k{i}"))
+    picked = local.join(located, pick).select(*group_by, "_sf_name", "_sf_v")
+    res = picked.groupBy(*group_by).agg(*[F.max(F.when(F.col("_sf_name") == k, F.col("_sf_v"))).alias(k) for k in wanted])
+    rn = {g: f"_sf_h{i}" for i, g in enumerate(group_by)}
+    tot = totals.select(*[F.col(g).alias(rn[g]) for g in group_by], "_n")
+    if group_by:
+        jc = None
+        for g in group_by:
+            c = F.col(g).eqNullSafe(F.col(rn[g]))
+            jc = c if jc is None else jc & c
+        res = res.join(tot, jc).drop(*rn.values())
     else:
-        joined = indexed.join(stats_t, cond)
-    picked = joined.where(wanted).select(*group_by, "_n", "_sf_pos", "_sf_v", *targets)
-    aggs = [F.first("_n").alias("_n")]
-    for k in targets:
-        aggs.append(F.max(F.when(F.col("_sf_pos") == F.col(k), F.col("_sf_v"))).alias(k))
-    res = picked.groupBy(*group_by).agg(*aggs)
+        res = res.crossJoin(tot)  # one row each
     if median:
         res = res.withColumn(median, (F.col("_sf_mlo") + F.col("_sf_mhi")) / 2).drop("_sf_mlo", "_sf_mhi")
     return res
