@@ -61,6 +61,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
+def local_path(path: str) -> str | None:
+    """The file-system path of a ``file:`` URI or plain path; None for other schemes (hdfs, s3a, ...)."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        return None
+    return path
+
+
 def workspace_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for tables a job writes (snapshots, staged builds, stream state).
 
@@ -70,6 +81,7 @@ def workspace_dir(spark: SparkSession, purpose: str) -> str:
     if not root:
         root = os.path.join(checkpoint_dir(spark), "stepframe-workspace")
     path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
     return path

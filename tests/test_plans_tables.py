@@ -306,3 +306,10 @@ def test_current_state_compaction_keeps_the_state(spark):
     fresh = CurrentStateTable(spark, tempfile.mkdtemp(prefix="state-", dir=os.environ.get("TMPDIR", "/tmp")), ["row_id"], ["ingested_at", "value"])
     fresh.merge(rows, day)
     assert sorted(tuple(r) for r in t.read().collect()) == sorted(tuple(r) for r in fresh.read().collect())
+
+
+def test_file_uris_map_to_local_paths():
+    from stepframe.session import local_path
+
+    assert local_path("file:/tmp/a") == "/tmp/a" and local_path("file:///tmp/a") == "/tmp/a"
+    assert local_path("/tmp/a") == "/tmp/a" and local_path("hdfs://nn/a") is None
