@@ -8,6 +8,7 @@ Databases are read through JDBC, in parallel over a numeric column range.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,12 @@ def normalize_headers(names: Sequence[str]) -> list[str]:
     return out
 
 
+def charset(name: str) -> str:
+    """Charset name as Spark's readers expect it (``utf8`` -> ``UTF-8``, ``latin1`` -> ``ISO-8859-1``)."""
+    aliases = {"utf8": "UTF-8", "utf-8": "UTF-8", "latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "ascii": "US-ASCII"}
+    return aliases.get((name or "utf8").strip().lower(), name)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or a directory of Parquet files."""
     return spark.read.parquet(path)
@@ -41,11 +48,16 @@ def read_csv(spark: SparkSession, path: str, options: CsvOptions | None = None,
         raise ValueError("skip_rows needs the line parser: load the file's lines and use landing.read_csv_lines")
     reader = (
         spark.read.option("sep", o.delimiter).option("quote", o.quote_char).option("escape", o.quote_char)
-        .option("header", o.has_header).option("encoding", o.encoding).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("header", o.has_header).option("encoding", charset(o.encoding)).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
     )
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     df = reader.csv(path)
-    return df.toDF(*normalize_headers(df.columns)) if o.has_header else df
+    if not o.has_header:
+        return df
+    # Spark renames blank and repeated header names itself; name the columns from the raw header line instead
+    first = spark.read.option("encoding", charset(o.encoding)).text(path).limit(1).first()
+    raw = next(csv.reader([first[0]], delimiter=o.delimiter, quotechar=o.quote_char)) if first else []
+    return df.toDF(*normalize_headers(raw)) if len(raw) == len(df.columns) else df
 
 
 def read_ndjson(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -125,11 +137,11 @@ UNQUOTED_EMPTY = "\u0000"
 
 
 def read_back(spark: SparkSession, paths: dict[str, str], schema) -> dict[str, DataFrame]:
-    """Read written outputs with the written schema."""
+    """Read written outputs with the written schema (CSV as multi-line records, as quoted fields may hold line breaks)."""
     out = {}
     for fmt, path in paths.items():
         if fmt == "csv":
-            out[fmt] = spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"').option(
+            out[fmt] = spark.read.schema(schema).option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"').option(
                 "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
             ).option("nullValue", UNQUOTED_EMPTY).option("emptyValue", "").csv(path)
         elif fmt == "parquet":

@@ -313,3 +313,22 @@ def test_file_uris_map_to_local_paths():
 
     assert local_path("file:/tmp/a") == "/tmp/a" and local_path("file:///tmp/a") == "/tmp/a"
     assert local_path("/tmp/a") == "/tmp/a" and local_path("hdfs://nn/a") is None
+
+
+def test_file_readers_and_writers_round_trip(spark):
+    from stepframe.sources import files
+
+    folder = tempfile.mkdtemp(prefix="files-", dir=os.environ.get("TMPDIR", "/tmp"))
+    # made-up CSV for the test: padded, blank and repeated header names
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write(' id ;name;;name\n1;"a;b";x;y\n2;;z;w\n')
+    df = files.read_csv(spark, os.path.join(folder, "a.csv"), landing.CsvOptions(delimiter=";"))
+    assert df.columns == ["id", "name", "column_3", "name_1"]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "a;b", "x", "y"), (2, None, "z", "w")]
+    assert files.normalize_headers([" a ", "", "a", "a"]) == ["a", "column_2", "a_1", "a_2"]
+    out = spark.createDataFrame([(1, "x, \"q\"\nline", None, dt.datetime(2024, 1, 1, 1, 2, 3, 456789)), (2, "", 1.5, None)],
+                                "id long, s string, v double, t timestamp_ntz")
+    paths = files.write_outputs(out, os.path.join(folder, "out"))
+    back = files.read_back(spark, paths, out.schema)
+    for fmt in ("csv", "ndjson", "parquet"):
+        assert files.count_differences(back[fmt], out) == 0, fmt
