@@ -23,6 +23,8 @@ LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes that are not letters count as word borders.
 BORDERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 BLOCK = 1 << 20
+#: No text is rejected whose score is this many times that of a guess; texts that mix known languages stay.
+NEAR_CHANCE = 1.25
 
 
 def subwords(text: str) -> np.ndarray:
@@ -96,7 +98,7 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
     truth = np.array([y for *_, y in held])
     loss = lambda s: -np.log(np.maximum(_softmax(scores * s)[np.arange(len(truth)), truth], 1e-12)).mean()
     model.sharpness = min((0.25, 0.5, 1.0, 2.0, 4.0, 8.0), key=loss)
-    model.threshold = min(0.5, float(np.quantile(_softmax(scores * model.sharpness).max(axis=1), lost)))
+    model.threshold = min(NEAR_CHANCE / len(languages), float(np.quantile(_softmax(scores * model.sharpness).max(axis=1), lost)))
     return model
 
 
