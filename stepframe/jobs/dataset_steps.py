@@ -729,7 +729,7 @@ def join_cross_categories(spark: SparkSession, base: str) -> DataFrame:
     df = _rows(spark, base)
     cats = df.select("category").distinct()
     grps = df.select("grp").distinct()
-    return joins.join(cats, grps, how="cross", broadcast_right=joins.small_enough(grps))
+    return joins.join(cats, grps, how="cross")
 
 
 JOIN_CROSS_CATEGORIES_SQL = """

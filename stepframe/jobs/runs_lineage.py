@@ -30,9 +30,10 @@ def _runs(spark: SparkSession, base: str) -> DataFrame:
 
 def run_log_query(spark: SparkSession, base: str) -> DataFrame:
     """Failed previews of the main dataset, newest first, first page of 50, with the total."""
-    runs = _runs(spark, base).where(
+    # copies of a run are equal, so the filter may come first and reach the scan
+    runs = load(spark, base, "engine_runs").where(
         (F.col("kind") == "preview") & (F.col("status") == "failed") & (F.col("datasource_id") == MAIN_DATASOURCE)
-    )
+    ).dropDuplicates(["run_id"])
     page = ordering.preview_page(runs, [("created_at", "desc"), "run_id"], offset=0, limit=50, position="position", total="total")
     return page.select(F.col("position").cast("int").alias("position"), "run_id", "analysis_id", "created_at", "error_message", "current_step", "total")
 
@@ -268,8 +269,8 @@ def source_resolver(spark: SparkSession, base: str):
             raise ValueError(f"unknown datasource {datasource_id!r}")
         kind, cfg = ds[datasource_id]
         if kind == "iceberg":
-            members = snap.resolve_members(log)
             cur = snap.latest_per_datasource(log.where(F.col("datasource_id") == datasource_id), cfg.get("branch", "main"))
+            members = snap.resolve_members(log)
             return snap.visible_rows(load(spark, base, "snapshot_rows"), log, members, cur).drop("datasource_id", "snapshot_id")
         if kind == "duckdb":
             from ..sources.sqlview import run_query

@@ -106,10 +106,8 @@ def build_output_incremental(spark: SparkSession, base: str) -> DataFrame:
     targets = cur.join(schemas, cur["snapshot_id"] == schemas["_s"]).where(F.map_contains_key("schema_map", "value"))
     batch = _batch_rows(spark, base)
     tables = targets.select("datasource_id", "snapshot_id", "schema_map")
-    if not joins.small_enough(tables):
-        raise ValueError("too many output tables for one incremental build")
-    # every batch row goes to every target table: the target list is checked small and broadcast
-    new_rows = batch.crossJoin(F.broadcast(tables))
+    # every batch row goes to every target table
+    new_rows = batch.crossJoin(tables)
     new_rows = new_rows.select(
         "datasource_id", "snapshot_id", "row_id",
         F.when(F.map_contains_key("schema_map", "name"), F.col("name")).alias("name"),

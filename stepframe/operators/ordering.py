@@ -57,10 +57,13 @@ def top_k(df: DataFrame, column: str, k: int = 10, descending: bool = False, tie
     return limit_rows(df, k, order, position=rank)
 
 
-def preview_page(df: DataFrame, order_by: Sequence, offset: int = 0, limit: int = 100, position: str = "position", total: str | None = "total_rows") -> DataFrame:
-    """Rows at 0-based positions ``offset .. offset+limit-1`` by ``order_by``, plus the total row count."""
-    if limit <= 0 or limit > PREVIEW_PAGE_MAX:
-        raise ValueError(f"page limit must be within 1..{PREVIEW_PAGE_MAX}")
+def preview_page(df: DataFrame, order_by: Sequence, offset: int = 0, limit: int = 100, position: str = "position", total: str | None = "total_rows", most: int = PREVIEW_PAGE_MAX) -> DataFrame:
+    """Rows at 0-based positions ``offset .. offset+limit-1`` by ``order_by``, plus the total row count.
+
+    A page holds at most ``most`` rows.
+    """
+    if limit <= 0 or limit > most:
+        raise ValueError(f"page limit must be within 1..{most}")
     if offset < 0:
         raise ValueError("offset must not be negative")
     ordered = order_exprs(order_by)

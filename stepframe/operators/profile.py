@@ -160,7 +160,8 @@ def sample_for_profile(df: DataFrame, rows: int = PROFILE_SAMPLE_ROWS, seed: int
 
 def profile_sampled(df: DataFrame, columns: Sequence[str], rows: int = PROFILE_SAMPLE_ROWS) -> DataFrame:
     """column_name, sampled_rows, null_pct, mean, median of numeric columns over a deterministic sample."""
-    sample = sample_for_profile(df.select(*columns), rows)
+    # chosen by the whole row: rows that only agree in the profiled columns are chosen one by one
+    sample = sample_for_profile(df, rows).select(*columns)
     long = _long(sample, columns, "double")
     stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("sampled_rows"),

@@ -44,7 +44,7 @@ def edges(datasources: DataFrame, analyses: DataFrame, uses: DataFrame) -> tuple
     return nodes, e.select("src", "dst")
 
 
-def closure(edge_df: DataFrame, max_rounds: int = 64) -> DataFrame:
+def closure(edge_df: DataFrame) -> DataFrame:
     """Shortest hop count of every reachable pair ``(src, dst, hops)``, nodes reaching themselves at 0.
 
     Path doubling: each round joins the known distances with themselves, so a
@@ -60,7 +60,7 @@ def closure(edge_df: DataFrame, max_rounds: int = 64) -> DataFrame:
         .checkpoint(eager=True)
     )
     stats = d.agg(F.count(F.lit(1)), F.sum("hops")).first()
-    for _ in range(max_rounds):
+    while True:
         a = d.select("src", F.col("dst").alias("_mid"), F.col("hops").alias("_h1"))
         b = d.select(F.col("src").alias("_mid"), "dst", F.col("hops").alias("_h2"))
         longer = a.join(b, "_mid").select("src", "dst", (F.col("_h1") + F.col("_h2")).alias("hops"))
@@ -68,9 +68,8 @@ def closure(edge_df: DataFrame, max_rounds: int = 64) -> DataFrame:
         new_stats = nd.agg(F.count(F.lit(1)), F.sum("hops")).first()
         d = nd
         if tuple(new_stats) == tuple(stats):
-            break
+            return d
         stats = new_stats
-    return d
 
 
 def reach(starts: DataFrame, edge_df: DataFrame, direction: str = "upstream") -> DataFrame:

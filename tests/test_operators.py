@@ -117,9 +117,8 @@ def test_join_suffix_keys_and_nulls(spark):
     assert kept.columns == ["id", "val", "other"]
     with pytest.raises(ValueError):
         joins.join(left, right, [], [], "inner")
-    with pytest.raises(ValueError):
-        joins.join(left, right, how="cross")
-    cross = joins.join(left, right, how="cross", broadcast_right=joins.small_enough(right))
+    assert joins.join(left, right, ["id"], ["id"], "inner", right_columns=[]).columns == ["id", "val", "val_right", "other"]
+    cross = joins.join(left, right, how="cross")
     assert cross.count() == 9 and "id_right" in cross.columns
 
 
