@@ -1,22 +1,29 @@
-"""Declared row functions: catalog code checked, compiled once, run as Arrow-batched pandas UDFs.
+"""Declared row functions: catalog code checked, compiled once, run over Arrow batches.
 
 A catalog entry holds Python source defining one function, its input types and
 its output type.  Before use the source is parsed and refused when it imports a
-module other than ``re`` or touches files, processes or interpreter internals.
-The function then runs on executors over Arrow batches; nulls arrive as ``None``.
+module other than ``re``, touches files, processes or interpreter internals, or uses
+an attribute that plain values and patterns do not have.
+The function then runs on executors over Arrow batches; values arrive as exact
+Python values, nulls as ``None``.
 Also here: the three built-in helpers as native expressions.
 """
 
 from __future__ import annotations
 
 import ast
+import datetime as dt
+import decimal
 import json
 import re
 from collections.abc import Callable
+from types import SimpleNamespace
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 ALLOWED_MODULES = {"re"}
 # names whose use reaches files, processes or the interpreter
@@ -25,6 +32,17 @@ FORBIDDEN_NAMES = {
     "delattr", "input", "breakpoint", "exit", "quit", "os", "sys", "subprocess", "shutil", "socket",
     "pathlib", "io", "builtins", "importlib",
 }
+# the functions and flags of ``re`` that declared code gets; the module itself would lead to others
+PATTERNS = SimpleNamespace(**{
+    name: getattr(re, name)
+    for name in (
+        "compile", "search", "match", "fullmatch", "split", "findall", "finditer", "sub", "subn", "escape",
+        "A", "ASCII", "I", "IGNORECASE", "M", "MULTILINE", "S", "DOTALL", "X", "VERBOSE",
+    )
+})
+VALUE_TYPES = (str, int, float, bool, bytes, list, dict, set, tuple, dt.date, dt.datetime, dt.timedelta, decimal.Decimal, re.Pattern, re.Match)
+# ``format`` can read any attribute named in its text
+ALLOWED_ATTRIBUTES = {a for t in (*VALUE_TYPES, PATTERNS) for a in dir(t) if not a.startswith("_")} - {"format", "format_map"}
 SAFE_BUILTINS = {
     name: __builtins__[name] if isinstance(__builtins__, dict) else getattr(__builtins__, name)
     for name in (
@@ -47,7 +65,7 @@ class ForbiddenCode(ValueError):
 
 
 def check_code(code: str) -> ast.Module:
-    """Parse ``code`` and refuse forbidden imports, names and dunder attribute access."""
+    """Parse ``code`` and refuse forbidden imports, names and attributes."""
     try:
         tree = ast.parse(code)
     except SyntaxError as exc:
@@ -62,7 +80,7 @@ def check_code(code: str) -> ast.Module:
                 raise ForbiddenCode(f"import from {node.module!r} is not allowed")
         elif isinstance(node, ast.Name) and node.id in FORBIDDEN_NAMES:
             raise ForbiddenCode(f"use of {node.id!r} is not allowed")
-        elif isinstance(node, ast.Attribute) and node.attr.startswith("__"):
+        elif isinstance(node, ast.Attribute) and node.attr not in ALLOWED_ATTRIBUTES:
             raise ForbiddenCode(f"access to {node.attr!r} is not allowed")
     if not any(isinstance(n, ast.FunctionDef) for n in tree.body):
         raise ForbiddenCode("code must define a function")
@@ -72,13 +90,13 @@ def check_code(code: str) -> ast.Module:
 def _guarded_import(name, globals=None, locals=None, fromlist=(), level=0):
     if name.split(".")[0] not in ALLOWED_MODULES:
         raise ForbiddenCode(f"import of {name!r} is not allowed")
-    return __import__(name, globals, locals, fromlist, level)
+    return PATTERNS
 
 
 def compile_function(code: str) -> Callable:
     """The last function defined by checked ``code``, bound to a namespace with safe builtins only."""
     tree = check_code(code)
-    namespace: dict = {"__builtins__": {**SAFE_BUILTINS, "__import__": _guarded_import}, "re": re}
+    namespace: dict = {"__builtins__": {**SAFE_BUILTINS, "__import__": _guarded_import}, "re": PATTERNS}
     exec(compile(tree, "<catalog function>", "exec"), namespace)  # checked above
     fn_name = [n.name for n in tree.body if isinstance(n, ast.FunctionDef)][-1]
     return namespace[fn_name]
@@ -88,30 +106,15 @@ def spark_dtype(name: str) -> str:
     return DTYPES.get(name, name)
 
 
-def _plain(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return v.item()
-    if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime()
-    return v
-
-
 def declared_udf(code: str, output_dtype: str, n_inputs: int | None = None) -> Callable[..., Column]:
     """A column function running catalog ``code`` row by row inside Arrow batches."""
     fn = compile_function(code)
     out_type = spark_dtype(output_dtype)
+    arrow_type = to_arrow_type(DataType.fromDDL(out_type))
 
-    @F.pandas_udf(out_type)
-    def run(*cols: pd.Series) -> pd.Series:
-        rows = zip(*[c.tolist() for c in cols]) if cols else ()
-        return pd.Series([fn(*[_plain(v) for v in r]) for r in rows], dtype="object")
+    @F.arrow_udf(out_type)
+    def run(*cols: pa.Array) -> pa.Array:
+        return pa.array([fn(*row) for row in zip(*[c.to_pylist() for c in cols])], arrow_type)
 
     def apply(*columns: Column) -> Column:
         if n_inputs is not None and len(columns) != n_inputs:

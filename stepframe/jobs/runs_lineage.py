@@ -270,7 +270,7 @@ def source_resolver(spark: SparkSession, base: str):
         kind, cfg = ds[datasource_id]
         if kind == "iceberg":
             cur = snap.latest_per_datasource(log.where(F.col("datasource_id") == datasource_id), cfg.get("branch", "main"))
-            members = snap.resolve_members(log)
+            members = snap.resolve_members(log, cur)
             return snap.visible_rows(load(spark, base, "snapshot_rows"), log, members, cur).drop("datasource_id", "snapshot_id")
         if kind == "duckdb":
             from ..sources.sqlview import run_query

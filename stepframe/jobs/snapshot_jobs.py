@@ -31,8 +31,8 @@ def _rows(spark, base):
 
 def _latest_rows(spark, base) -> tuple[DataFrame, DataFrame]:
     log = _log(spark, base)
-    members = snap.resolve_members(log)
     cur = snap.latest_per_datasource(log, "main")
+    members = snap.resolve_members(log, cur)
     rows = snap.visible_rows(_rows(spark, base), log, members, cur)
     return rows.select(*OUT_COLS), cur
 
@@ -57,6 +57,16 @@ JOIN snapshot_rows r ON r.snapshot_id = m.member_id AND r.datasource_id = c.data
 """
 
 
+def _outputs_store(spark: SparkSession, base: str, purpose: str, store: versioned.SnapshotStore | None) -> versioned.SnapshotStore:
+    """``store``, or a new one, holding the given output tables with their whole history (loaded once)."""
+    store = store or versioned.SnapshotStore(spark, workspace_dir(spark, purpose))
+    if store.log().isEmpty():
+        names = {"datasource_id": "table_id"}
+        rows = _rows(spark, base).withColumnsRenamed(names).hint("rebalance", "table_id", "snapshot_id")
+        store.commit(rows, _log(spark, base).withColumnsRenamed(names))
+    return store
+
+
 def _new_snapshots(cur: DataFrame, log: DataFrame, operation: str, schema_col: str = "schema_json") -> DataFrame:
     """One new snapshot entry per datasource: ids continue after the largest id in the log."""
     base_id = log.agg(F.max("snapshot_id").alias("_b"))
@@ -76,11 +86,11 @@ def _new_snapshots(cur: DataFrame, log: DataFrame, operation: str, schema_col: s
     )
 
 
-def build_output_full(spark: SparkSession, base: str) -> DataFrame:
+def build_output_full(spark: SparkSession, base: str, store: versioned.SnapshotStore | None = None) -> DataFrame:
     """Every output at its latest main snapshot, rewritten as one overwrite snapshot with that schema."""
     rows, cur = _latest_rows(spark, base)
     entries = _new_snapshots(cur, _log(spark, base), "overwrite")
-    store = versioned.SnapshotStore(spark, workspace_dir(spark, "build-full"))
+    store = _outputs_store(spark, base, "build-full", store)
     ids = entries.select(F.col("table_id").alias("datasource_id"), F.col("snapshot_id").alias("_new"))
     data = rows.join(ids, "datasource_id").select(
         F.col("datasource_id").alias("table_id"), F.col("_new").alias("snapshot_id"), "row_id", "name", "value", "extra"
@@ -98,7 +108,7 @@ def _batch_rows(spark, base) -> DataFrame:
     return d.select("row_id", "name", F.col("value").try_cast("bigint").alias("value"))
 
 
-def build_output_incremental(spark: SparkSession, base: str) -> DataFrame:
+def build_output_incremental(spark: SparkSession, base: str, store: versioned.SnapshotStore | None = None) -> DataFrame:
     """Append the batch to every output whose latest schema holds value; earlier rows stay visible."""
     log = _log(spark, base)
     rows, cur = _latest_rows(spark, base)
@@ -116,7 +126,7 @@ def build_output_incremental(spark: SparkSession, base: str) -> DataFrame:
     kept = rows.join(targets.select("datasource_id"), "datasource_id", "left_semi")
     state = kept.unionByName(new_rows)
     entries = _new_snapshots(targets.select("datasource_id", "snapshot_id"), log, "append")
-    store = versioned.SnapshotStore(spark, workspace_dir(spark, "build-incremental"))
+    store = _outputs_store(spark, base, "build-incremental", store)
     ids = entries.select(F.col("table_id").alias("datasource_id"), F.col("snapshot_id").alias("_new"))
     data = new_rows.join(ids, "datasource_id").select(
         F.col("datasource_id").alias("table_id"), F.col("_new").alias("snapshot_id"), "row_id", "name", "value", "extra"
@@ -136,11 +146,11 @@ SELECT t.datasource_id, t.snapshot_id, b.row_id, CASE WHEN contains(t.schema_jso
 """
 
 
-def build_output_recreate(spark: SparkSession, base: str) -> DataFrame:
+def build_output_recreate(spark: SparkSession, base: str, store: versioned.SnapshotStore | None = None) -> DataFrame:
     """Recreate every output from its latest rows with a history of exactly one snapshot."""
     log = _log(spark, base)
     rows, cur = _latest_rows(spark, base)
-    store = versioned.SnapshotStore(spark, workspace_dir(spark, "build-recreate"))
+    store = _outputs_store(spark, base, "build-recreate", store)
     entries = _new_snapshots(cur, log, "overwrite").withColumn("parent_snapshot_id", F.lit(None).cast("bigint"))
     ids = entries.select(F.col("table_id").alias("datasource_id"), F.col("snapshot_id").alias("_new"))
     data = rows.join(ids, "datasource_id").select(
@@ -197,8 +207,9 @@ FROM d WHERE old_type IS DISTINCT FROM new_type
 def snapshot_read(spark: SparkSession, base: str) -> DataFrame:
     """Every output as of 2024-07-01 00:00:00 on main, aligned to that snapshot's schema."""
     log = _log(spark, base)
-    members = snap.resolve_members(log)
-    chosen = snap.as_of(log, "2024-07-01 00:00:00", "main").withColumnRenamed("snapshot_id", "as_of_snapshot_id")
+    found = snap.as_of(log, "2024-07-01 00:00:00", "main")
+    members = snap.resolve_members(log, found)
+    chosen = found.withColumnRenamed("snapshot_id", "as_of_snapshot_id")
     rows = snap.visible_rows(_rows(spark, base), log, members, chosen, view_col="as_of_snapshot_id")
     return rows.select("datasource_id", "as_of_snapshot_id", "row_id", "name", "value", "extra")
 
@@ -211,10 +222,10 @@ SNAPSHOT_READ_SQL = _VISIBLE_CTE.replace(
 def branch_read(spark: SparkSession, base: str) -> DataFrame:
     """Current rows of branch 'dev' where it has snapshots, else of main."""
     log = _log(spark, base)
-    members = snap.resolve_members(log)
     dev = snap.latest_per_datasource(log, "dev").withColumn("branch_used", F.lit("dev"))
     main = snap.latest_per_datasource(log, "main").join(dev.select("datasource_id"), "datasource_id", "left_anti").withColumn("branch_used", F.lit("main"))
     chosen = dev.unionByName(main)
+    members = snap.resolve_members(log, chosen)
     rows = snap.visible_rows(_rows(spark, base), log, members, chosen)
     return rows.join(chosen.select("datasource_id", "branch_used"), "datasource_id").select(
         "datasource_id", "branch_used", "snapshot_id", "row_id", "name", "value", "extra"
@@ -250,13 +261,18 @@ FROM snapshot_log
 """
 
 
-def snapshot_expire(spark: SparkSession, base: str) -> DataFrame:
-    """The log after expiring each table's oldest snapshot unless it is the current one."""
+def snapshot_expire(spark: SparkSession, base: str, store: versioned.SnapshotStore | None = None) -> DataFrame:
+    """Expires each table's oldest snapshot unless it is the current one; returns the log that remains.
+
+    The remaining snapshots show the same rows as before; files that none of them shows are deleted.
+    """
     log = _log(spark, base)
     cur = snap.latest_per_datasource(log, "main").select(F.col("snapshot_id").alias("_cur"))
     oldest = log.groupBy("datasource_id").agg(F.min_by("snapshot_id", F.struct("committed_at", "snapshot_id")).alias("_old"))
-    expired = oldest.join(cur, oldest["_old"] == cur["_cur"], "left_anti").select(F.col("_old").alias("snapshot_id"))
-    return log.join(expired, "snapshot_id", "left_anti").select("datasource_id", "snapshot_id", "parent_snapshot_id", "operation")
+    expired = oldest.join(cur, oldest["_old"] == cur["_cur"], "left_anti")
+    store = _outputs_store(spark, base, "expire", store)
+    store.expire_all(tuple(r) for r in expired.collect())  # at most one row per table
+    return store.log().select(F.col("table_id").alias("datasource_id"), "snapshot_id", "parent_snapshot_id", "operation")
 
 
 SNAPSHOT_EXPIRE_SQL = """
@@ -271,10 +287,10 @@ SELECT datasource_id, snapshot_id, parent_snapshot_id, operation FROM snapshot_l
 def snapshot_compare(spark: SparkSession, base: str) -> DataFrame:
     """Current snapshot vs its parent per table: row counts and per-column nulls, distinct values and extremes."""
     log = _log(spark, base)
-    members = snap.resolve_members(log)
     cur = snap.latest_per_datasource(log, "main")
     pairs = cur.join(log.select("snapshot_id", "parent_snapshot_id"), "snapshot_id").where(F.col("parent_snapshot_id").isNotNull())
     pairs = pairs.join(log.select(F.col("snapshot_id").alias("parent_snapshot_id")), "parent_snapshot_id", "left_semi")
+    members = snap.resolve_members(log, pairs.select("snapshot_id").union(pairs.select("parent_snapshot_id")))
     rows = _rows(spark, base)
     new_rows = snap.visible_rows(rows, log, members, pairs.select("datasource_id", "snapshot_id"))
     old_rows = snap.visible_rows(rows, log, members, pairs.select("datasource_id", F.col("parent_snapshot_id").alias("snapshot_id")))

@@ -5,9 +5,10 @@ order columns).  One merge call writes the reduced rows of all its pending
 batches as one delta folder (a ``batch`` column tells them apart), then the
 batch log records one snapshot per batch, in batch order, pointing at that
 folder.  Reading the table takes, per key, the latest row over the logged
-batches, later batches winning ties.  Re-running after a stop writes only
-batches missing from the log, so no batch is applied twice; a folder written
-by a call that stopped before logging is never read.
+batches, later batches winning ties.  Re-running after a stop writes only rows
+that the log does not cover yet, so no batch is applied twice and rows arriving
+late for a merged batch still count; a folder written by a call that stopped
+before logging is never read.
 """
 
 from __future__ import annotations
@@ -46,16 +47,21 @@ class CurrentStateTable:
         return self._log().select("batch", "snapshot_id", "folder").orderBy("batch").collect()
 
     def merge(self, rows: DataFrame, batch: F.Column) -> list[str]:
-        """Merge every batch of ``rows`` not committed yet; returns the batches applied, in order."""
+        """Merge the rows not covered by committed batches; returns the batches applied, in order."""
         done = [r for r in self.committed() if not r["batch"].startswith(BASE)]
         staged = rows.withColumn("batch", batch.cast("string"))
-        if done:
-            staged = staged.where(~F.col("batch").isin(*[r["batch"] for r in done]))
         others = [c for c in rows.columns if c not in self.key]
         latest = staged.groupBy("batch", *self.key).agg(
             F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), order_struct(rows, self.order_by)).alias("_row")
         )
         deltas = latest.select("batch", *self.key, *[F.col("_row")[c].alias(c) for c in others])
+        if done:
+            # a row is covered if its batch already holds a row of the key that is at least as late
+            logged = self.spark.read.parquet(*sorted({r["folder"] for r in done})).where(F.col("batch").isin(*{r["batch"] for r in done}))
+            held = logged.groupBy("batch", *self.key).agg(F.max(order_struct(logged, self.order_by)).alias("_held"))
+            timed = deltas.withColumn("_at", order_struct(deltas, self.order_by))
+            same = [timed[c].eqNullSafe(held[c]) for c in ("batch", *self.key)]
+            deltas = timed.join(held, [*same, held["_held"] >= timed["_at"]], "left_anti").drop("_at")
         folder = f"{self.path}/deltas/{uuid.uuid4().hex}"
         deltas.write.parquet(folder)
         counts = self.spark.read.parquet(folder).groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).orderBy("batch").collect()

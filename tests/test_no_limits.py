@@ -12,7 +12,10 @@ from stepframe.operators.ordering import preview_page
 from stepframe.operators.profile import profile_sampled
 from stepframe.plans.lineage import closure
 from stepframe.plans.pipeline import resolve_steps, run_steps
+from stepframe.sources.landing import CsvOptions, read_csv_lines, read_ndjson_lines
 from stepframe.streaming.landing_ingest import commit_batch, read_table
+from stepframe.tables.snapshots import resolve_members
+from stepframe.tables.upsert import CurrentStateTable
 
 
 def test_sampled_profile_chooses_rows_not_values(spark):
@@ -72,3 +75,54 @@ def test_a_model_is_always_called_once(spark, tries, want):
     rows = spark.createDataFrame([("a",)], "t string")
     found = model_calls(rows, "{{t}}", Refusing, max_retries=tries, sleep=lambda s: None).first()
     assert want in tuple(found)
+
+
+LOG = "datasource_id string, snapshot_id long, parent_snapshot_id long, operation string"
+
+
+def test_a_thousand_appends_stay_readable(spark):
+    log = spark.createDataFrame([("t", i, i - 1 if i else None, "append" if i else "overwrite") for i in range(1000)], LOG)
+    found = resolve_members(log, log.where("snapshot_id in (999, 3)"))
+    assert {r.snapshot_id: r["count"] for r in found.groupBy("snapshot_id").count().collect()} == {999: 1000, 3: 4}
+
+
+def test_parents_in_a_circle_are_an_error(spark):
+    with pytest.raises(ValueError, match="circle"):
+        resolve_members(spark.createDataFrame([("t", 1, 2, "append"), ("t", 2, 1, "append")], LOG))
+
+
+def test_late_rows_of_a_merged_batch_count(spark):
+    table = CurrentStateTable(spark, tempfile.mkdtemp(prefix="state-"), ["id"], ["at"])
+    first = spark.createDataFrame([(1, 10, "a"), (2, 10, "b")], "id long, at long, v string")
+    late = spark.createDataFrame([(1, 12, "c"), (2, 9, "old"), (3, 11, "d")], "id long, at long, v string")
+    assert table.merge(first, F.lit("day")) == ["day"]
+    assert table.merge(first, F.lit("day")) == []
+    assert table.merge(late, F.lit("day")) == ["day"]
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 12, "c"), (2, 10, "b"), (3, 11, "d")]
+
+
+def test_a_limit_follows_the_sort_before_it(spark):
+    steps = [
+        {"id": "s", "type": "sort", "config": {"columns": ["id"], "descending": True}},
+        {"id": "f", "type": "filter", "config": {"conditions": [{"column": "id", "operator": "<", "value": 90}]}, "depends_on": ["s"]},
+        {"id": "l", "type": "limit", "config": {"n": 2}, "depends_on": ["f"]},
+    ]
+    assert [r.id for r in run_steps(spark.range(100), steps).collect()] == [89, 88]
+    changed = [steps[0], {"id": "e", "type": "expression", "config": {"column_name": "id", "expression": "-id"}, "depends_on": ["s"]},
+               {"id": "l", "type": "limit", "config": {"n": 2}, "depends_on": ["e"]}]
+    with pytest.raises(ValueError, match="order_by"):
+        run_steps(spark.range(100), changed)
+
+
+def test_long_quoted_fields_parse(spark):
+    note = 'say ""hi"", ' * 90_000
+    lines = spark.createDataFrame([("f", 1, f'1,n,5,c,1.5,2024-01-02,"{note}",yes'), ("f", 2, '2,n,5,c,1.5,2024-01-02,"open,yes')], "file_name string, line_no long, line string")
+    good, bad = read_csv_lines(lines, CsvOptions(has_header=False))
+    assert good.first().note == note.replace('""', '"') and bad.first().reason == "malformed quoting"
+
+
+def test_only_the_user_id_must_have_its_type(spark):
+    lines = ['{"user_id": 2, "score": "abc", "tags": 5}', '{"user_id": 3, "score": 1.5, "tags": ["a", "b"]}', '{"user_id": "x"}', "[1]"]
+    good, bad = read_ndjson_lines(spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string"))
+    assert sorted((r.user_id, r.score, r.tags) for r in good.collect()) == [(2, None, None), (3, 1.5, ["a", "b"])]
+    assert sorted(r.line_no for r in bad.collect()) == [2, 3]
