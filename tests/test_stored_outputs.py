@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from stepframe.jobs import snapshot_jobs as jobs
+from stepframe.jobs.ingest_jobs import refresh_datasource
+from stepframe.session import load
+from stepframe.sources.landing import options_from_datasources, read_csv_lines
 from stepframe.tables.versioned import SnapshotStore
 
 
@@ -53,3 +56,14 @@ def test_files_no_snapshot_shows_are_deleted(spark, store):
     assert sorted(r.v for r in store.read(spark.createDataFrame([("t", 2)], "table_id string, snapshot_id long")).collect()) == [1, 2]
     assert store.expire("t", 2) == [1, 2]
     assert sorted(n for n in os.listdir(folder) if n.startswith("snapshot_id")) == ["snapshot_id=3"]
+
+
+def test_refreshed_datasources_hold_the_good_lines_of_their_files(spark):
+    base = data_dir("sf0.001")
+    lines = load(spark, base, "landing_lines").where("file_format = 'csv'")
+    wanted = Counter()
+    for source, (path, options) in options_from_datasources(load(spark, base, "datasources")).items():
+        good, _ = read_csv_lines(lines.where(F.col("file_name") == path), options)
+        wanted.update((source, r.line_no, r.id, r.note) for r in good.collect())
+    found = refresh_datasource(spark, base).select("datasource_id", "line_no", "id", "note")
+    assert wanted and Counter(tuple(r) for r in found.collect()) == wanted
