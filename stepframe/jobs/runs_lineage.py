@@ -216,11 +216,69 @@ def lineage_downstream(spark: SparkSession, base: str) -> DataFrame:
     starts = spark.createDataFrame([(MAIN_DATASOURCE,)], "start_id string").join(
         nodes.where(~F.col("internal")).select(F.col("node_id").alias("start_id")), "start_id", "left_semi"
     )
-    found = lineage.reach(starts, e, "downstream")
+    found = lineage.search(starts, e)
     out = found.join(nodes.select("node_id", "node_type"), "node_id")
     return out.select("node_id", "node_type", F.col("hops").cast("int").alias("hops"))
 
 
+def lineage_upstream_of_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """For every analysis: every node that its results depend on with the shortest hop count, itself included."""
+    nodes, e = _graph(spark, base)
+    found = lineage.reach(load(spark, base, "analyses").select(F.col("analysis_id").alias("start_id")), e, "upstream")
+    out = found.join(nodes.select("node_id", "node_type"), "node_id")
+    return out.select(F.col("start_id").alias("target_id"), "node_id", "node_type", F.col("hops").cast("int").alias("hops"))
+
+
+def build_order(spark: SparkSession, base: str) -> DataFrame:
+    """For every analysis: how many analyses' outputs it reads, and the wave in which a rebuild of all can build it.
+
+    Analyses of one wave can be built at the same time. Those on a dependency cycle, or behind one, have no wave.
+    """
+    known = load(spark, base, "analyses").select("analysis_id")
+    makers = load(spark, base, "datasources").select("datasource_id", F.col("created_by_analysis_id").alias("needed"))
+    uses = load(spark, base, "analysis_datasources").join(known, "analysis_id", "left_semi")
+    needs = uses.join(makers, "datasource_id").select(F.col("analysis_id").alias("node"), "needed").distinct()
+    needs = needs.join(known, F.col("needed") == F.col("analysis_id"), "left_semi")
+    counts = needs.groupBy(F.col("node").alias("analysis_id")).agg(F.count(F.lit(1)).alias("depends_on"))
+    placed = lineage.waves(needs).withColumnRenamed("node", "analysis_id")
+    return known.join(counts, "analysis_id", "left").join(placed, "analysis_id", "left").select(
+        "analysis_id", F.coalesce("depends_on", F.lit(0)).alias("depends_on"), F.when(F.col("depends_on").isNull(), 0).otherwise(F.col("wave")).alias("wave")
+    )
+
+
+def stale_outputs(spark: SparkSession, base: str) -> DataFrame:
+    """Every output table with its last build and the last refresh of its analysis's other sources; stale if that is later.
+
+    An analysis's latest refresh and the latest of any other source are enough for all its outputs, so outputs are never
+    paired with sources.
+    """
+    refreshed = load(spark, base, "engine_runs").where(
+        (F.col("status") == "success") & F.col("kind").isin("datasource_create", "datasource_update")
+    ).groupBy("datasource_id").agg(F.max("created_at").alias("at"))
+    inputs = load(spark, base, "analysis_datasources").join(refreshed, "datasource_id")
+    newest = inputs.groupBy("analysis_id").agg(F.max(F.struct("at", "datasource_id")).alias("newest"))
+    others = inputs.join(newest, "analysis_id").where(F.col("datasource_id") != F.col("newest.datasource_id"))
+    second = others.groupBy("analysis_id").agg(F.max("at").alias("second"))
+    built = load(spark, base, "snapshot_log").where("branch = 'main'").groupBy("datasource_id").agg(F.max("committed_at").alias("last_built"))
+    outputs = load(spark, base, "datasources").where("created_by_analysis_id is not null").select("datasource_id", F.col("created_by_analysis_id").alias("analysis_id"))
+    found = outputs.join(newest, "analysis_id", "left").join(second, "analysis_id", "left").join(built, "datasource_id", "left")
+    update = F.when(F.col("newest.datasource_id") == F.col("datasource_id"), F.col("second")).otherwise(F.col("newest.at"))
+    late = update.isNotNull() & (F.col("last_built").isNull() | (F.col("last_built") < update))
+    return found.select("datasource_id", "last_built", update.alias("last_input_update"), late.alias("stale"))
+
+
+STALE_OUTPUTS_SQL = """
+WITH r AS (SELECT datasource_id, max(created_at) AS at FROM engine_runs
+  WHERE status = 'success' AND kind IN ('datasource_create', 'datasource_update') GROUP BY datasource_id),
+o AS (SELECT d.datasource_id,
+  (SELECT max(committed_at) FROM snapshot_log s WHERE s.datasource_id = d.datasource_id AND s.branch = 'main') AS last_built,
+  (SELECT max(r.at) FROM analysis_datasources u JOIN r ON r.datasource_id = u.datasource_id
+   WHERE u.analysis_id = d.created_by_analysis_id AND u.datasource_id <> d.datasource_id) AS last_input_update
+  FROM datasources d WHERE d.created_by_analysis_id IS NOT NULL)
+SELECT *, last_input_update IS NOT NULL AND (last_built IS NULL OR last_built < last_input_update) AS stale FROM o
+"""
+
+
 # --- saved analyses ---------------------------------------------------------------------------
 
 def resolve_disabled_steps(spark: SparkSession, base: str) -> DataFrame:

@@ -13,8 +13,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import joins
-from ..session import load, workspace_dir
+from ..operators import checks, joins
+from ..session import checkpoint_dir, load, workspace_dir
 from ..tables import snapshots as snap
 from ..tables import versioned
 
@@ -53,7 +53,7 @@ SELECT c.datasource_id, c.snapshot_id, r.row_id, r.name,
   CASE WHEN contains(c.schema_json, '"value":') THEN r.value END AS value,
   CASE WHEN contains(c.schema_json, '"extra":') THEN r.extra END AS extra
 FROM cur c JOIN mem m ON m.view_id = c.snapshot_id
-JOIN snapshot_rows r ON r.snapshot_id = m.member_id AND r.datasource_id = c.datasource_id
+JOIN snapshot_rows r ON r.snapshot_id = m.member_id
 """
 
 
@@ -61,9 +61,9 @@ def _outputs_store(spark: SparkSession, base: str, purpose: str, store: versione
     """``store``, or a new one, holding the given output tables with their whole history (loaded once)."""
     store = store or versioned.SnapshotStore(spark, workspace_dir(spark, purpose))
     if store.log().isEmpty():
-        names = {"datasource_id": "table_id"}
-        rows = _rows(spark, base).withColumnsRenamed(names).hint("rebalance", "table_id", "snapshot_id")
-        store.commit(rows, _log(spark, base).withColumnsRenamed(names))
+        log = _log(spark, base).withColumnRenamed("datasource_id", "table_id")
+        rows = _rows(spark, base).drop("datasource_id").join(log.select("table_id", "snapshot_id"), "snapshot_id")  # a row belongs to its snapshot
+        store.commit(rows.hint("rebalance", "table_id", "snapshot_id"), log)
     return store
 
 
@@ -284,6 +284,114 @@ SELECT datasource_id, snapshot_id, parent_snapshot_id, operation FROM snapshot_l
 """
 
 
+def snapshot_cleanup(spark: SparkSession, base: str, store: versioned.SnapshotStore | None = None, before: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Expires every snapshot older than ``before`` but the latest of each table and branch; one row per expired snapshot.
+
+    Data that no remaining snapshot shows is deleted. Run again on the same store, the job finds nothing more to expire.
+    """
+    store = _outputs_store(spark, base, "cleanup", store)
+    log = store.log()
+    latest = log.groupBy("table_id", "branch").agg(F.max_by("snapshot_id", F.struct("committed_at", "snapshot_id")).alias("snapshot_id"))
+    old = log.where(F.col("committed_at") < F.lit(before).cast("timestamp_ntz")).join(latest, ["table_id", "snapshot_id"], "left_anti")
+    checkpoint_dir(spark)
+    expired = old.select("table_id", "snapshot_id").join(store.written_rows(), ["table_id", "snapshot_id"], "left").checkpoint(eager=True)
+    removed = store.expire_all((r["table_id"], r["snapshot_id"]) for r in expired.collect())  # metadata: one row per snapshot
+    gone = spark.createDataFrame(removed, "table_id string, snapshot_id bigint").withColumn("gone", F.lit(True))
+    return expired.join(gone, ["table_id", "snapshot_id"], "left").select(
+        F.col("table_id").alias("datasource_id"), "snapshot_id", F.coalesce("own_rows", F.lit(0)).alias("own_rows"), F.col("gone").isNotNull().alias("data_removed")
+    )
+
+
+SNAPSHOT_CLEANUP_SQL = _VISIBLE_CTE + """,
+x AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY datasource_id, branch ORDER BY committed_at DESC, snapshot_id DESC) AS rn
+  FROM snapshot_log) WHERE rn > 1 AND committed_at < TIMESTAMP '2024-04-01 00:00:00')
+SELECT x.datasource_id, x.snapshot_id, (SELECT count(*) FROM snapshot_rows r WHERE r.snapshot_id = x.snapshot_id) AS own_rows,
+  x.snapshot_id NOT IN (SELECT member_id FROM mem WHERE view_id NOT IN (SELECT snapshot_id FROM x)) AS data_removed FROM x
+"""
+
+
+def snapshot_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct rows of which each table's latest main snapshot holds more or fewer copies than its parent.
+
+    Data that both snapshots show with the same columns cancels out and is not read, so an append costs what it added.
+    """
+    log = _log(spark, base)
+    pairs = snap.latest_per_datasource(log, "main").join(log.select("snapshot_id", F.col("parent_snapshot_id").alias("old")), "snapshot_id")
+    pairs = pairs.join(log.select(F.col("snapshot_id").alias("old")), "old", "left_semi")
+    views = pairs.select("datasource_id", "snapshot_id", F.lit(1).alias("weight")).unionByName(
+        pairs.select("datasource_id", F.col("old").alias("snapshot_id"), F.lit(-1).alias("weight"))
+    )
+    has = [F.map_contains_key("schema_map", c).alias(f"has_{c}") for c in ("value", "extra")]
+    shown = views.join(snap.with_schema_map(log).select("snapshot_id", *has), "snapshot_id").join(snap.resolve_members(log, views), "snapshot_id")
+    shown = shown.groupBy("datasource_id", F.col("member_id").alias("snapshot_id"), "has_value", "has_extra").agg(F.sum("weight").alias("weight"))
+    rows = _rows(spark, base).drop("datasource_id").join(shown.where("weight <> 0"), "snapshot_id")
+    kept = [F.when(F.col(f"has_{c}"), F.col(c)).alias(c) for c in ("value", "extra")]
+    found = rows.groupBy("datasource_id", "row_id", "name", *kept).agg(F.sum("weight").alias("more")).where("more <> 0")
+    return found.select(
+        "datasource_id", "row_id", "name", "value", "extra", F.when(F.col("more") > 0, "added").otherwise("removed").alias("change"), F.abs("more").alias("copies")
+    )
+
+
+SNAPSHOT_CHANGES_SQL = _VISIBLE_CTE + """,
+p AS (SELECT c.datasource_id, c.snapshot_id, l.parent_snapshot_id AS old FROM cur c JOIN snapshot_log l ON l.snapshot_id = c.snapshot_id
+  WHERE l.parent_snapshot_id IN (SELECT snapshot_id FROM snapshot_log)),
+v AS (SELECT datasource_id, snapshot_id, 1 AS weight FROM p UNION ALL SELECT datasource_id, old, -1 FROM p),
+s AS (SELECT v.datasource_id, r.row_id, r.name, CASE WHEN contains(l.schema_json, '"value":') THEN r.value END AS value,
+  CASE WHEN contains(l.schema_json, '"extra":') THEN r.extra END AS extra, weight
+  FROM v JOIN snapshot_log l ON l.snapshot_id = v.snapshot_id JOIN mem m ON m.view_id = v.snapshot_id
+  JOIN snapshot_rows r ON r.snapshot_id = m.member_id)
+SELECT datasource_id, row_id, name, value, extra, CASE WHEN sum(weight) > 0 THEN 'added' ELSE 'removed' END AS change,
+  CAST(abs(sum(weight)) AS BIGINT) AS copies FROM s GROUP BY datasource_id, row_id, name, value, extra HAVING sum(weight) <> 0
+"""
+
+
+def _checks_of_tables(spark: SparkSession, base: str) -> dict[str, list[dict]]:
+    """The enabled checks of every datasource (definitions are metadata)."""
+    found: dict[str, list[dict]] = {}
+    for r in load(spark, base, "healthchecks").where("enabled").orderBy("check_id").collect():
+        found.setdefault(r["datasource_id"], []).extend(checks.parse_checks([r.asDict()]))
+    return found
+
+
+def snapshot_rollback(spark: SparkSession, base: str, store: versioned.SnapshotStore | None = None) -> DataFrame:
+    """Makes the last but one main snapshot of every table current again, as a new snapshot; returns the current rows.
+
+    The restored rows first pass the table's enabled checks; a failed critical check leaves the table as it is. The
+    store also gets the check results (``check_results``) and a record of every rollback (``rollbacks``).
+    """
+    log = _log(spark, base)
+    newest = snap.snapshot_positions(log.where("branch = 'main'")).where("position <= 2")
+    pairs = newest.groupBy("datasource_id").agg(
+        F.max(F.when(F.col("position") == 1, F.col("snapshot_id"))).alias("from_snapshot_id"),
+        F.max(F.when(F.col("position") == 2, F.col("snapshot_id"))).alias("to_snapshot_id"),
+    ).where("to_snapshot_id is not null")
+    members = snap.resolve_members(log, pairs.select(F.col("to_snapshot_id").alias("snapshot_id")))
+    restored = snap.visible_rows(_rows(spark, base), log, members, pairs, view_col="to_snapshot_id")
+
+    schemas = log.select(F.col("snapshot_id").alias("to_snapshot_id"), "schema_json")
+    columns = {r["datasource_id"]: list(json.loads(r["schema_json"])) for r in pairs.join(schemas, "to_snapshot_id").collect()}  # metadata
+    defined = {t: own for t, own in _checks_of_tables(spark, base).items() if t in columns}
+    results = checks.evaluate_table_checks(restored, "datasource_id", defined, columns)
+    blocked = [t for t, own in results.items() if not checks.gate_summary(own)["committed"]]
+    allowed = pairs.where(~F.col("datasource_id").isin(blocked))
+
+    store = _outputs_store(spark, base, "rollback", store)
+    entries = _new_snapshots(allowed.select("datasource_id", F.col("to_snapshot_id").alias("snapshot_id")), log, "overwrite")
+    sources = allowed.select(F.col("datasource_id").alias("table_id"), F.col("from_snapshot_id").alias("parent_snapshot_id"), "to_snapshot_id")
+    entries = entries.drop("parent_snapshot_id").join(sources, "table_id")
+    data = restored.withColumnRenamed("datasource_id", "table_id").drop("to_snapshot_id").join(entries.select("table_id", "snapshot_id"), "table_id")
+    store.commit(data, entries.drop("to_snapshot_id"))
+    at = F.current_timestamp().cast("timestamp_ntz")
+    entries.select("table_id", "snapshot_id", F.col("parent_snapshot_id").alias("from_snapshot_id"), "to_snapshot_id", at.alias("rolled_back_at")).write.mode(
+        "append"
+    ).parquet(f"{store.path}/rollbacks")
+    rows = [(t, *r) for t, own in results.items() for r in own]
+    spark.createDataFrame(rows, "table_id string, " + checks.RESULT_SCHEMA).withColumn("checked_at", at).write.mode("append").parquet(f"{store.path}/check_results")
+    return restored.join(allowed, ["datasource_id", "to_snapshot_id"]).select(
+        "datasource_id", "from_snapshot_id", "to_snapshot_id", "row_id", "name", "value", "extra"
+    )
+
+
 def snapshot_compare(spark: SparkSession, base: str) -> DataFrame:
     """Current snapshot vs its parent per table: row counts and per-column nulls, distinct values and extremes."""
     log = _log(spark, base)

@@ -40,23 +40,25 @@ def _is_float_col(df: DataFrame, name: str) -> bool:
     return df.schema[name].dataType.typeName() in ("double", "float")
 
 
-def _plan(df: DataFrame, check: Mapping, idx: int) -> tuple[list, callable]:
-    """Aggregate expressions a check needs and a function turning their values into (passed, observed, message)."""
+def _plan(df: DataFrame, check: Mapping) -> tuple[dict, callable]:
+    """The measures a check needs, by name, and a function turning their values into (passed, observed, message).
+
+    Checks that need the same measure name it alike, so it is computed once.
+    """
     ctype = check["check_type"]
     cfg = check.get("config") or {}
     cols = set(df.columns)
-    k = f"c{idx}"
     if ctype not in CHECK_TYPES:
-        return [], lambda r: (False, None, f"unknown check type {ctype!r}")
+        return {}, lambda r: (False, None, f"unknown check type {ctype!r}")
     if ctype in ("column_null", "column_unique", "column_range"):
         col = cfg.get("column")
         if col not in cols:
-            return [], lambda r: (False, None, f"column {col!r} not found")
+            return {}, lambda r: (False, None, f"column {col!r} not found")
     if ctype == "duplicate_percentage":
         listed = [c for c in dict.fromkeys(cfg.get("columns") or [])]
         missing = [c for c in listed if c not in cols]
         if missing:
-            return [], lambda r: (False, None, f"columns not found: {missing}")
+            return {}, lambda r: (False, None, f"columns not found: {missing}")
 
     if ctype == "row_count":
         def assess(r):
@@ -64,17 +66,17 @@ def _plan(df: DataFrame, check: Mapping, idx: int) -> tuple[list, callable]:
             lo, hi = _num(cfg.get("min_rows")), _num(cfg.get("max_rows"))
             ok = (lo is None or n >= lo) and (hi is None or n <= hi)
             return ok, float(n), f"{n} rows"
-        return [], assess
+        return {}, assess
     if ctype == "column_count":
         def assess(r):
             n = len(df.columns)
             lo, hi = _num(cfg.get("min_columns")), _num(cfg.get("max_columns"))
             ok = (lo is None or n >= lo) and (hi is None or n <= hi)
             return ok, float(n), f"{n} columns"
-        return [], assess
+        return {}, assess
     if ctype == "column_null":
         col = cfg["column"]
-        expr = F.count_if(F.col(f"`{col}`").isNull()).alias(k)
+        k = f"nulls {col}"
 
         def assess(r):
             n = r["__rows"]
@@ -82,14 +84,14 @@ def _plan(df: DataFrame, check: Mapping, idx: int) -> tuple[list, callable]:
             thr = _num(cfg.get("threshold"))
             thr = 0.0 if thr is None else thr
             return pct <= thr, pct, f"null percentage {pct:.2f}%"
-        return [expr], assess
+        return {k: F.count_if(F.col(f"`{col}`").isNull())}, assess
     if ctype == "null_percentage":
-        exprs = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"{k}_{i}") for i, c in enumerate(df.columns)]
+        exprs = {f"nulls {c}": F.count_if(F.col(f"`{c}`").isNull()) for c in df.columns}
 
         def assess(r):
             n = r["__rows"]
             cells = n * len(df.columns)
-            nulls = sum(r[f"{k}_{i}"] for i in range(len(df.columns)))
+            nulls = sum(r[k] for k in exprs)
             pct = (nulls / cells * 100) if cells else 0.0
             thr = _num(cfg.get("threshold"))
             thr = 0.0 if thr is None else thr
@@ -97,22 +99,22 @@ def _plan(df: DataFrame, check: Mapping, idx: int) -> tuple[list, callable]:
         return exprs, assess
     if ctype == "column_unique":
         col = cfg["column"]
-        expr = F.count_distinct(F.struct(F.col(f"`{col}`").alias("v"))).alias(k)
+        k = f"distinct {col}"
 
         def assess(r):
             d = r[k]
             exp = _num(cfg.get("expected_unique"))
             return (exp is None or d == exp), float(d), f"{d} distinct values"
-        return [expr], assess
+        return {k: F.count_distinct(F.struct(F.col(f"`{col}`").alias("v")))}, assess
     if ctype == "column_range":
         col = cfg["column"]
         c = F.col(f"`{col}`")
         if _is_float_col(df, col):
             c = F.when(~F.isnan(c), c)
-        exprs = [F.min(c).cast("double").alias(f"{k}_min"), F.max(c).cast("double").alias(f"{k}_max")]
+        exprs = {f"min {col}": F.min(c).try_cast("double"), f"max {col}": F.max(c).try_cast("double")}
 
         def assess(r):
-            mn, mx = r[f"{k}_min"], r[f"{k}_max"]
+            mn, mx = r[f"min {col}"], r[f"max {col}"]
             if mn is None:
                 return False, None, "column has no values"
             lo, hi = _num(cfg.get("min")), _num(cfg.get("max"))
@@ -121,7 +123,7 @@ def _plan(df: DataFrame, check: Mapping, idx: int) -> tuple[list, callable]:
         return exprs, assess
     # duplicate_percentage
     listed = [c for c in dict.fromkeys(cfg.get("columns") or [])] or list(df.columns)
-    expr = F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in listed])).alias(k)
+    k = f"distinct rows of {json.dumps(listed)}"
 
     def assess(r):
         n = r["__rows"]
@@ -129,7 +131,7 @@ def _plan(df: DataFrame, check: Mapping, idx: int) -> tuple[list, callable]:
         thr = _num(cfg.get("threshold"))
         thr = 0.0 if thr is None else thr
         return pct <= thr, pct, f"duplicate percentage {pct:.2f}%"
-    return [expr], assess
+    return {k: F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in listed]))}, assess
 
 
 def parse_checks(rows: Sequence[Mapping]) -> list[dict]:
@@ -146,18 +148,34 @@ def parse_checks(rows: Sequence[Mapping]) -> list[dict]:
     return out
 
 
+def _assessed(plans: Sequence[tuple], measured: Mapping) -> list[tuple]:
+    return [(c["check_id"], c["check_type"], bool(c.get("critical")), bool(passed), observed, message)
+            for c, _, assess in plans for passed, observed, message in [assess(measured)]]
+
+
 def evaluate_checks(df: DataFrame, checks: Sequence[Mapping]) -> list[tuple]:
     """(check_id, check_type, critical, passed, observed, message) per check, from one aggregation."""
-    plans = [(c, *_plan(df, c, i)) for i, c in enumerate(checks)]
-    exprs = [F.count(F.lit(1)).alias("__rows")]
-    for _, e, _ in plans:
-        exprs.extend(e)
-    row = df.agg(*exprs).first().asDict()
-    out = []
-    for c, _, assess in plans:
-        passed, observed, message = assess(row)
-        out.append((c["check_id"], c["check_type"], bool(c.get("critical")), bool(passed), observed, message))
-    return out
+    plans = [(c, *_plan(df, c)) for c in checks]
+    measures = {k: e for _, own, _ in plans for k, e in own.items()}
+    row = df.agg(F.count(F.lit(1)).alias("__rows"), *[e.alias(k) for k, e in measures.items()]).first()
+    return _assessed(plans, row.asDict())
+
+
+def evaluate_table_checks(
+    rows: DataFrame, key: str, checks: Mapping[str, Sequence[Mapping]], columns: Mapping[str, Sequence[str]]
+) -> dict[str, list[tuple]]:
+    """Results of the checks of many tables whose rows lie in one frame, from one aggregation over them.
+
+    ``key`` names the column that tells the tables apart; ``checks`` and ``columns`` hold each table's checks and the
+    columns it has. A table without rows is measured as empty.
+    """
+    plans = {t: [(c, *_plan(rows.select(*columns[t]), c)) for c in own] for t, own in checks.items()}
+    measures = {k: e for own in plans.values() for _, needed, _ in own for k, e in needed.items()}
+    wanted = rows.where(F.col(key).isin(*plans)) if plans else rows.limit(0)
+    found = wanted.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"), *[e.alias(k) for k, e in measures.items()])
+    measured = {r[key]: r.asDict() for r in found.collect()}  # one row per table
+    empty = {"__rows": 0, **{k: None if k.startswith(("min ", "max ")) else 0 for k in measures}}
+    return {t: _assessed(own, measured.get(t, empty)) for t, own in plans.items()}
 
 
 def run_checks(spark: SparkSession, df: DataFrame, checks: Sequence[Mapping], critical_only: bool = False) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
 
 
 def classify(datasources: DataFrame, uses: DataFrame) -> DataFrame:
@@ -86,3 +87,39 @@ def reach(starts: DataFrame, edge_df: DataFrame, direction: str = "upstream") ->
     found = pairs.join(starts.select("start_id").distinct(), "start_id", "left_semi").where(F.col("hops") > 0)
     own = starts.select("start_id", F.col("start_id").alias("node_id"), F.lit(0).alias("hops")).distinct()
     return own.unionByName(found)
+
+
+def search(starts: DataFrame, edge_df: DataFrame) -> DataFrame:
+    """``(start_id, node_id, hops)`` for all that lies downstream of a few starts, each start itself at 0 hops.
+
+    A breadth-first search: each round follows the edges of the nodes found last, so only what the starts reach is ever
+    read or kept. For many starts at once :func:`reach` needs fewer rounds.
+    """
+    checkpoint_dir(edge_df.sparkSession)
+    edge_df = edge_df.select(F.col("src").alias("node_id"), "dst").checkpoint(eager=True)
+    last = starts.select("start_id", F.col("start_id").alias("node_id"), F.lit(0).alias("hops")).distinct().checkpoint(eager=True)
+    found = last
+    while not last.isEmpty():
+        ahead = last.join(edge_df, "node_id").select("start_id", F.col("dst").alias("node_id"), (F.col("hops") + 1).alias("hops")).distinct()
+        last = ahead.join(found, ["start_id", "node_id"], "left_anti").checkpoint(eager=True)
+        found = found.unionByName(last)
+    return found
+
+
+def waves(needs: DataFrame) -> DataFrame:
+    """``(node, wave)`` for every node of ``needs(node, needed)``: 1 + the largest wave of what it needs.
+
+    Nodes that need nothing have wave 0 and are absent. The wave is null for nodes on a cycle and for all that need
+    them. Each round settles the edges whose needed node waits for nothing any more, so there are as many rounds as waves.
+    """
+    checkpoint_dir(needs.sparkSession)
+    state = needs.select("node", "needed", F.lit(None).cast("int").alias("settled")).distinct().checkpoint(eager=True)
+    still, before, wave = state.count(), None, 0
+    while still and still != before:
+        waiting = state.where("settled is null").select(F.col("node").alias("needed"), F.lit(True).alias("waits")).distinct()
+        free = F.col("settled").isNull() & F.col("waits").isNull()
+        state = state.join(waiting, "needed", "left").select("node", "needed", F.when(free, wave).otherwise(F.col("settled")).alias("settled"))
+        state = state.checkpoint(eager=True)
+        still, before, wave = state.where("settled is null").count(), still, wave + 1
+    stuck = F.count_if(F.col("settled").isNull()) > 0
+    return state.groupBy("node").agg(F.when(~stuck, F.max("settled") + 1).alias("wave"))

@@ -82,6 +82,8 @@ def test_lineage_reach_and_downstream(spark):
             want |= {(t, n, nodes[n], h) for n, h in _bfs(t, back).items()}
     got = {tuple(r) for r in runs_lineage.lineage_reach(spark, data_dir(SF)).collect()}
     assert got == want
+    above = {(t, n, nodes[n], h) for t, kind in nodes.items() if kind == "analysis" for n, h in _bfs(t, back).items()}
+    assert {tuple(r) for r in runs_lineage.lineage_upstream_of_analysis(spark, data_dir(SF)).collect()} == above
     main = "00000000-0000-4000-8000-000000000001"
     want_down = {(n, nodes[n], h) for n, h in _bfs(main, fwd).items()}
     assert {tuple(r) for r in runs_lineage.lineage_downstream(spark, data_dir(SF)).collect()} == want_down
