@@ -735,3 +735,24 @@ def join_cross_categories(spark: SparkSession, base: str) -> DataFrame:
 JOIN_CROSS_CATEGORIES_SQL = """
 SELECT c.category, g.grp FROM (SELECT DISTINCT category FROM dataset_rows) c CROSS JOIN (SELECT DISTINCT grp FROM dataset_rows) g
 """
+
+
+CHART_STEP_LIST = [
+    {"id": "active", "type": "filter", "config": {"conditions": [{"column": "is_active", "operator": "=", "value": True}]}},
+    {"id": "bars", "type": "plot_bar", "depends_on": ["active"], "config": {"x_column": "category", "y_column": "price", "aggregation": "sum"}},
+    {"id": "totals", "type": "groupby", "depends_on": ["bars"],
+     "config": {"group_by": ["grp"], "aggregations": [{"column": "price", "function": "sum", "alias": "y"}]}},
+]
+
+
+def preview_chart_step(spark: SparkSession, base: str) -> DataFrame:
+    """A step list previewed at a chart in its middle, which shows the chart's table, and at the step after it."""
+    rows = load(spark, base, "dataset_rows")
+    bars, totals = (run_steps(rows, CHART_STEP_LIST, target=step) for step in ("bars", "totals"))
+    return bars.select(F.lit("bars").alias("step_id"), "x", "y").unionAll(totals.select(F.lit("totals"), "grp", "y"))
+
+
+PREVIEW_CHART_STEP_SQL = """
+SELECT 'bars' AS step_id, category AS x, sum(price) AS y FROM dataset_rows WHERE is_active GROUP BY category
+UNION ALL SELECT 'totals', grp, sum(price) FROM dataset_rows WHERE is_active GROUP BY grp
+"""

@@ -9,6 +9,8 @@ from ..functions import udfs
 from ..functions.strings import WHITE_SPACE
 from ..functions.templates import render
 from ..operators import inference
+from ..plans.pipeline import run_steps
+from ..plans.steps import StepContext
 from ..session import load, workspace_dir
 
 ALLOWED_DOMAINS = ("example.com", "example.org")  # domains the dry-run sender accepts
@@ -73,6 +75,33 @@ FROM r
 """
 
 
+ACCOUNT_DIGEST = [
+    {"id": "accounts", "type": "groupby", "config": {"group_by": ["account_id"], "aggregations": [
+        {"function": "rows", "alias": "n"}, {"column": "email", "function": "max", "alias": "email"}]}},
+    {"id": "busiest", "type": "sort", "depends_on": ["accounts"], "config": {"columns": ["n", "account_id"], "descending": [True, False]}},
+    {"id": "top", "type": "limit", "depends_on": ["busiest"], "config": {"n": 100}},
+    {"id": "line", "type": "ai", "depends_on": ["top"], "config": {"prompt_template": "Account {{account_id}} has {{n}} rows"}},
+    {"id": "mail", "type": "notification", "depends_on": ["line"], "config": {"recipient_column": "email", "message_template": "{{ai_result}}"}},
+]
+
+
+def account_digest(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 busiest accounts, a line about each by the offline model client, and whether its message went out."""
+    context = StepContext(model_client=inference.UpperCaseClient, sender=lambda: inference.DomainAllowListSender(ALLOWED_DOMAINS))
+    return run_steps(_rows(spark, base), ACCOUNT_DIGEST, context=context)
+
+
+ACCOUNT_DIGEST_SQL = f"""
+WITH a AS (SELECT account_id, count(*) AS n, max(email) AS email FROM dataset_rows GROUP BY account_id ORDER BY n DESC, account_id LIMIT 100),
+r AS (SELECT *, coalesce({_RECIPIENTS}, []) AS recipients FROM a)
+SELECT account_id, n, email, 'ACCOUNT ' || account_id || ' HAS ' || n || ' ROWS' AS ai_result, '' AS ai_error,
+  CASE WHEN len(recipients) = 0 THEN '[error: recipient is required]'
+  WHEN list_bool_and(list_transform(recipients, lambda x: lower(x) LIKE '%@example.com' OR lower(x) LIKE '%@example.org')) THEN 'sent'
+  ELSE '[error: rejected]' END AS notification_status
+FROM r
+"""
+
+
 def ai_batch_enrich(spark: SparkSession, base: str) -> DataFrame:
     """A prompt per row sent in batches of 10 through the offline client; reply and error columns added."""
     df = _rows(spark, base).select("row_id", "name", "city", "notes")

@@ -16,6 +16,7 @@ from ..plans import analyses as an
 from ..plans import lineage
 from ..plans.pipeline import plan_text as explain_plans
 from ..session import load
+from ..sources import landing
 
 MAIN_DATASOURCE = "00000000-0000-4000-8000-000000000001"
 RESULT_TYPE = "struct<row_count:bigint,schema:map<string,string>>"
@@ -312,9 +313,30 @@ def _definitions(spark: SparkSession, base: str) -> list[tuple[str, dict]]:
     return [(r["analysis_id"], json.loads(r["pipeline_definition"])) for r in load(spark, base, "analyses").select("analysis_id", "pipeline_definition").collect()]
 
 
+def file_source(spark: SparkSession, base: str, config: dict) -> DataFrame:
+    """The records of a file source: an uploaded CSV, NDJSON or JSON file, or a Parquet file of the folder.
+
+    Without ``file_path``, all uploaded files of the type.
+    """
+    kind, path = config.get("file_type"), config.get("file_path")
+    if kind == "parquet":
+        return spark.read.parquet(f"{base}/{path}")
+    lines = load(spark, base, "landing_lines").where(F.col("file_format") == kind)
+    if path:
+        lines = lines.where(F.col("file_name") == path)
+    if kind == "csv":
+        rows, _ = landing.read_csv_lines(lines, landing.CsvOptions.from_config(config))
+    elif kind == "ndjson":
+        rows, _ = landing.read_ndjson_lines(lines)
+    elif kind == "json":
+        rows, _ = landing.read_json_array_lines(lines)
+    else:
+        raise ValueError(f"unknown file type {kind!r}")
+    return rows.drop("file_name", "line_no", "position")
+
+
 def source_resolver(spark: SparkSession, base: str):
     """Datasource id -> DataFrame for the sources a folder of tables can supply."""
-    from ..sources import landing
     from ..tables import snapshots as snap
 
     ds = {r["datasource_id"]: (r["source_type"], json.loads(r["config"])) for r in load(spark, base, "datasources").collect()}
@@ -334,11 +356,8 @@ def source_resolver(spark: SparkSession, base: str):
             from ..sources.sqlview import run_query
 
             return run_query(spark, cfg["query"], {"main": load(spark, base, "dataset_rows")})
-        if kind == "file" and cfg.get("file_type") == "csv":
-            lines = load(spark, base, "landing_lines")
-            return landing.read_csv_lines(lines.where(F.col("file_name") == cfg["file_path"]), landing.CsvOptions.from_config(cfg))[0].drop(
-                "file_name", "line_no"
-            )
+        if kind == "file":
+            return file_source(spark, base, cfg)
         raise ValueError(f"datasource {datasource_id!r} ({kind}) is not available here")
 
     return resolve
@@ -367,16 +386,20 @@ def run_saved_analysis(spark: SparkSession, base: str) -> DataFrame:
     return result.select("analysis_id", "tab_id", "status", "error", "row_count", "columns")
 
 
-def preview_analysis_step(spark: SparkSession, base: str, page_size: int = 100) -> DataFrame:
-    """For every saved tab: the result cut at its last applied step, a first page (as JSON rows), schema and row count."""
+def preview_analysis_step(spark: SparkSession, base: str, page_size: int = 100, step_id: str | None = None) -> DataFrame:
+    """For every saved tab, or the one with ``step_id``: the result cut at that step (default: the last applied one), a
+    first page (as JSON rows), schema and row count.
+    """
     resolve = source_resolver(spark, base)
     out = []
     pages = []
     for analysis_id, definition in _definitions(spark, base):
         for tab in definition.get("tabs") or []:
             applied = [s for s in tab.get("steps") or [] if s.get("is_applied") is not False]
-            target = applied[-1]["id"] if applied else None
-            built = an.build_tabs(definition, resolve, target_tab=tab["id"])
+            if step_id is not None and step_id not in {s["id"] for s in applied}:
+                continue
+            target = step_id or (applied[-1]["id"] if applied else None)
+            built = an.build_tabs(definition, resolve, target_tab=tab["id"], target_step=target)
             df, error = built.get(tab["id"], (None, "not built"))
             schema = json.dumps({f.name: f.dataType.simpleString() for f in df.schema.fields}) if df is not None else None
             out.append((analysis_id, tab["id"], target, error, schema))
@@ -395,6 +418,51 @@ def preview_analysis_step(spark: SparkSession, base: str, page_size: int = 100)
     return result
 
 
+#: File sources of the monthly report: all uploaded record files, and the main dataset.
+REPORT_FILES = {
+    "ndjson uploads": {"file_type": "ndjson"},
+    "json uploads": {"file_type": "json"},
+    "dataset": {"file_type": "parquet", "file_path": "dataset_rows.parquet"},
+}
+
+
+def _by_month(column: str, measures: list[dict]) -> list[dict]:
+    return [
+        {"id": "month", "type": "timeseries", "config": {"column": column, "operation_type": "truncate", "unit": "month", "new_column": "month"}},
+        {"id": "dated", "type": "fill_null", "config": {"strategy": "drop", "columns": ["month"]}},
+        {"id": "months", "type": "groupby", "config": {"group_by": ["month"], "aggregations": measures}},
+    ]
+
+
+def _chained(steps: list[dict]) -> list[dict]:
+    return [{**s, "depends_on": [before["id"]] if before else []} for before, s in zip([None, *steps], steps)]
+
+
+MONTHLY_REPORT = {
+    "tabs": [
+        {"id": "signups", "datasource": {"datasource_id": "ndjson uploads"}, "steps": _chained([
+            {"id": "all", "type": "union_by_name", "config": {"sources": ["json uploads"]}},
+            *_by_month("signup_at", [{"function": "rows", "alias": "signups"}, {"column": "score", "function": "mean", "alias": "mean_score"}]),
+        ])},
+        {"id": "uploads", "datasource": {"datasource_id": "dataset"}, "steps": _chained(_by_month("event_at", [{"function": "rows", "alias": "uploads"}]))},
+        {"id": "report", "datasource": {"analysis_tab_id": "signups"}, "steps": _chained([
+            {"id": "both", "type": "join", "config": {"right_source": "uploads", "left_on": ["month"], "right_on": ["month"], "how": "full"}},
+            {"id": "either", "type": "expression", "config": {"column_name": "month", "expression": "coalesce(month, month_right)"}},
+            {"id": "shown", "type": "select", "config": {"columns": ["month", "signups", "mean_score", "uploads"]}},
+        ])},
+    ]
+}
+
+
+def monthly_file_report(spark: SparkSession, base: str) -> DataFrame:
+    """Signups in uploaded record files beside rows of the main dataset, per month: a saved analysis of three tabs."""
+    tabs = an.build_tabs(json.loads(json.dumps(MONTHLY_REPORT)), lambda name: file_source(spark, base, REPORT_FILES[name]), target_tab="report")
+    for _, error in tabs.values():
+        if error:
+            raise RuntimeError(error)
+    return tabs["report"][0]
+
+
 def pivot_count(spark: SparkSession, base: str) -> DataFrame:
     """Rows per (kind, status) cell of the run log, statuses spread into columns (0 for empty cells)."""
     from ..operators import reshape

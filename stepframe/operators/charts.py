@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import strings as S
+from ..functions.timeseries import truncate
 from .aggregate import first_value
 from .common import max_ignoring_nan, min_ignoring_nan, n_unique_with_null, order_exprs, require_columns, sum_or_zero
 from .ordered import group_quantiles
@@ -194,7 +195,7 @@ def date_bucket(c: Column, unit: str) -> Column:
     """Bucket a timestamp (or lenient text) to year, quarter, month, week, day or hour; 'exact' keeps it."""
     if unit == "exact":
         return c
-    return F.date_trunc(unit, c).cast("timestamp_ntz")
+    return truncate(c, unit)
 
 
 def date_ordinal(c: Column, kind: str) -> Column:
