@@ -5,13 +5,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import charts, checks, profile
-from ..session import load, workspace_dir
+from ..session import load, workspace_dir, workspace_root
 from ..tables import versioned
 
 MAIN_DATASOURCE = "00000000-0000-4000-8000-000000000001"
@@ -229,11 +228,13 @@ def _main_checks(spark: SparkSession, base: str) -> list[dict]:
     return checks.parse_checks([r.asDict() for r in rows])
 
 
-def run_health_checks(spark: SparkSession, base: str) -> DataFrame:
-    """All enabled checks of the main dataset in one pass; results are appended to a results table."""
+def run_health_checks(spark: SparkSession, base: str, history: str | None = None) -> DataFrame:
+    """All enabled checks of the main dataset in one pass.
+
+    The results are appended to the table ``history``, by default ``healthcheck_results`` in the working folder.
+    """
     results = checks.run_checks(spark, _rows(spark, base), _main_checks(spark, base))
-    out = results.withColumn("checked_at", F.lit(dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
-    out.write.mode("append").parquet(f"{workspace_dir(spark, 'check-results')}/healthcheck_results")
+    checks.append_results(results, history or f"{workspace_root(spark)}/healthcheck_results")
     return results.select("check_id", "check_type", "critical", "passed", "observed")
 
 

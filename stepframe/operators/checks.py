@@ -18,6 +18,7 @@ measures of all checks come from a single ``agg`` over the data.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,6 +186,15 @@ def run_checks(spark: SparkSession, df: DataFrame, checks: Sequence[Mapping], cr
     return spark.createDataFrame(evaluate_checks(df, checks), RESULT_SCHEMA)
 
 
+def append_results(results: DataFrame, path: str) -> None:
+    """Append one row per check result to the result history at ``path``; all rows of a call share a run id."""
+    details = F.to_json(F.struct("observed", F.lit(uuid.uuid4().hex).alias("run_id")))
+    results.select(
+        F.uuid().alias("result_id"), F.col("check_id").alias("healthcheck_id"), "passed", "message", details.alias("details"),
+        F.current_timestamp().cast("timestamp_ntz").alias("checked_at"),
+    ).write.mode("append").parquet(path)
+
+
 def gate_summary(results: Sequence[tuple]) -> dict:
     """total, failed, critical_failed, committed, status and summary for a gated build."""
     total = len(results)

@@ -72,15 +72,14 @@ def local_path(path: str) -> str | None:
     return path
 
 
-def workspace_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder for tables a job writes (snapshots, staged builds, stream state).
+def workspace_root(spark: SparkSession) -> str:
+    """The folder for all that jobs write: ``stepframe.workspace.dir`` when set, else one in the checkpoint folder."""
+    return spark.conf.get(WORKSPACE_CONF, None) or os.path.join(checkpoint_dir(spark), "stepframe-workspace")
 
-    Lives under ``stepframe.workspace.dir`` when set, else under the checkpoint folder.
-    """
-    root = spark.conf.get(WORKSPACE_CONF, None)
-    if not root:
-        root = os.path.join(checkpoint_dir(spark), "stepframe-workspace")
-    path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+def workspace_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder below :func:`workspace_root` for tables a job writes (snapshots, staged builds, stream state)."""
+    path = os.path.join(workspace_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
     local = local_path(path)
     if local is not None:
         os.makedirs(local, exist_ok=True)

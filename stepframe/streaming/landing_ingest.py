@@ -29,7 +29,10 @@ class CriticalCheckFailed(RuntimeError):
 
 
 def commit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_path: str, checks: Sequence[Mapping] = ()) -> None:
-    """Parse, de-duplicate against earlier snapshots, check and commit one micro-batch."""
+    """Parse, de-duplicate against earlier snapshots, check and commit one micro-batch.
+
+    Check results are kept for every batch; a failed critical check stops the stream before the commit.
+    """
     store = versioned.SnapshotStore(spark, store_path)
     good, bad = landing.read_ndjson_lines(batch)
     earlier = store.log().where((F.col("table_id") == TABLE_ID) & (F.col("snapshot_id") < batch_id))
@@ -42,6 +45,8 @@ def commit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_pat
         good = good.join(seen, ["file_name", "line_no"], "left_anti")
     if checks:
         results = checks_mod.evaluate_checks(good, checks)
+        found = spark.createDataFrame(results, checks_mod.RESULT_SCHEMA)
+        found.write.mode("overwrite").parquet(f"{store_path}/check_results/batch_id={batch_id}")
         failed = [r for r in results if r[2] and not r[3]]
         if failed:
             raise CriticalCheckFailed(f"batch {batch_id}: critical checks failed: {[r[0] for r in failed]}")

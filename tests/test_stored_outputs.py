@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from stepframe.jobs import snapshot_jobs as jobs
+from stepframe.jobs.charts_profiles import run_health_checks
 from stepframe.jobs.ingest_jobs import refresh_datasource
 from stepframe.session import load
 from stepframe.sources.landing import options_from_datasources, read_csv_lines
@@ -67,3 +68,24 @@ def test_refreshed_datasources_hold_the_good_lines_of_their_files(spark):
         wanted.update((source, r.line_no, r.id, r.note) for r in good.collect())
     found = refresh_datasource(spark, base).select("datasource_id", "line_no", "id", "note")
     assert wanted and Counter(tuple(r) for r in found.collect()) == wanted
+
+
+def test_refresh_without_the_file_keeps_the_table(spark, store, tmp_path):
+    before = Counter(tuple(r) for r in refresh_datasource(spark, data_dir("sf0.001"), store).collect())
+    load(spark, data_dir("sf0.001"), "datasources").write.parquet(f"{tmp_path}/datasources.parquet")
+    load(spark, data_dir("sf0.001"), "landing_lines").where("false").write.parquet(f"{tmp_path}/landing_lines.parquet")
+    assert before and Counter(tuple(r) for r in refresh_datasource(spark, str(tmp_path), store).collect()) == before
+    runs = spark.read.parquet(f"{store.path}/runs").groupBy("status").count().collect()
+    assert {r.status for r in runs} == {"success", "failed"}
+    cached = spark.read.parquet(f"{store.path}/schema_cache").agg(F.sum("row_count")).first()[0]
+    assert cached == sum(before.values())
+
+
+def test_check_results_join_the_history(spark, tmp_path):
+    path = f"{tmp_path}/history"
+    found = [run_health_checks(spark, data_dir("sf0.001"), path).collect() for _ in range(2)]
+    history = spark.read.parquet(path)
+    assert history.columns == load(spark, data_dir("sf0.001"), "healthcheck_results").columns
+    rows = history.collect()
+    assert len({r.result_id for r in rows}) == len(rows) == 2 * len(found[0])
+    assert {(r.healthcheck_id, r.passed) for r in rows} == {(r.check_id, r.passed) for r in found[0]}
