@@ -124,11 +124,11 @@ FROM dataset_rows GROUP BY grp
 
 
 def approx_unique_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Per category: approximate distinct emails and accounts (HyperLogLog++, 2 % relative standard error)."""
+    """Per category: approximate distinct emails and accounts (HyperLogLog++, 1 % relative standard error)."""
     df = _rows(spark, base)
     return df.groupBy("category").agg(
-        F.approx_count_distinct("email", 0.02).alias("email_unique_approx"),
-        F.approx_count_distinct("account_id", 0.02).alias("account_unique_approx"),
+        F.approx_count_distinct("email", 0.01).alias("email_unique_approx"),
+        F.approx_count_distinct("account_id", 0.01).alias("account_unique_approx"),
     )
 
 
