@@ -14,6 +14,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: The column that numbers the rows of a written table.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` from a written table in which ``ROW`` is another number for every row; taken as it is if it has the column."""
+    return docs if ROW in docs.columns else saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """A key that no two rows of a numbered table share: in the order of the ids, null last, then by text and row."""
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.col(ROW).alias("row"))
+
+
 def text_of(column: str) -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

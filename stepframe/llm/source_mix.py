@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.ordered import ordered_index
-from .common import saved, text_of
+from .common import ROW, numbered, row_key, saved, text_of
 
 #: Random offsets drawn for each source.
 OFFSETS = 16
@@ -76,8 +76,9 @@ def mix_sources(
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
-    """The mix itself: every document as many times as the mix takes it."""
-    copies = mix_sources(docs, id_col, text_col, source_col, **settings).where("copies > 0")
-    copies = copies.select(F.col("id").alias(id_col), F.col("copies").alias("_copies"))
-    taken = docs.join(copies, id_col).withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return taken.select(*docs.columns)
+    """The mix itself: every row as many times as the mix takes it. Rows with a null or repeated id are rows of their own."""
+    rows = numbered(docs)
+    copies = mix_sources(rows.withColumn("_key", row_key(id_col, text_col)), "_key", text_col, source_col, **settings).where("copies > 0")
+    copies = copies.select(F.col("id.row").alias(ROW), F.col("copies").alias("_copies"))
+    taken = rows.join(copies, ROW).withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return taken.select(*(c for c in docs.columns if c != ROW))

@@ -138,3 +138,12 @@ def test_mix_comes_near_its_targets(spark):
     assert again == {r.id: r.copies for r in rows}
     assert Counter(r.doc_id for r in take_mix(docs).collect()) == Counter({k: n for k, n in again.items() if n})
     assert mix_sources(docs.limit(0)).count() == 0 and mix_sources(docs.where("text is null")).collect()[0].copies >= 0
+
+
+def test_mix_takes_rows_whose_ids_are_null_or_repeated(spark):
+    texts = [f"w{k} " * (k % 7 + 1) for k in range(60)]
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") < 20, F.lit(5)).when(F.col("doc_id") >= 40, F.col("doc_id")))
+    taken = Counter(r.text for r in take_mix(docs).collect())
+    words = sum(len(t.split()) * n for t, n in taken.items())
+    assert set(taken) == set(texts) and max(taken.values()) <= 2
+    assert words == pytest.approx(1.5 * sum(len(t.split()) for t in texts), rel=0.03)
