@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import same_spacing, text_of
+from .common import ROW, numbered, row_key, same_spacing, text_of
 
 #: Bits of the table of suspects: 8 million, in rows of 32,768 bits, 1 MB together.
 SUSPECT_BITS = 1 << 23
@@ -56,6 +56,7 @@ def copy_groups(
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the copies: of equal texts, the row with the smallest id stays."""
-    copies = copy_groups(docs, id_col, text_col).where("not kept").select(F.col("id").alias(id_col))
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    """``docs`` without the copies: of equal texts, exactly one row stays, one with the smallest id. A null id comes last."""
+    rows = numbered(docs)
+    copies = copy_groups(rows.withColumn("_key", row_key(id_col, text_col)), "_key", text_col).where("not kept")
+    return rows.join(copies.select(F.col("id.row").alias(ROW)), ROW, "left_anti").select(*docs.columns)

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import saved, text_of
+from .common import ROW, numbered, row_key, saved, text_of
 from .components import connected_components
 
 SEED = 42
@@ -193,7 +193,8 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    copies = groups.where("id != component").select(F.col("id").alias(id_col))
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of each group of near duplicates, one with the smallest id. A null id comes last."""
+    rows = numbered(docs)
+    groups = near_duplicate_groups(rows.withColumn("_key", row_key(id_col, text_col)), "_key", text_col, shingle_words, max_bits)
+    copies = groups.where("id != component").select(F.col("id.row").alias(ROW))
+    return rows.join(copies, ROW, "left_anti").select(*docs.columns)

@@ -147,3 +147,10 @@ def test_mix_takes_rows_whose_ids_are_null_or_repeated(spark):
     words = sum(len(t.split()) * n for t, n in taken.items())
     assert set(taken) == set(texts) and max(taken.values()) <= 2
     assert words == pytest.approx(1.5 * sum(len(t.split()) for t in texts), rel=0.03)
+
+
+@pytest.mark.parametrize("drop", [drop_copies, drop_near_duplicates])
+def test_one_row_of_equal_texts_stays_whatever_its_id(spark, drop):
+    rows = [(1, "one text"), (1, "one text"), (2, "one text"), (2, "quite another story"), (None, "one text"), (None, "no id here"), (None, "no id here")]
+    left = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in left) == [("no id here", None), ("one text", 1), ("quite another story", 2)]
