@@ -3,13 +3,21 @@
 Common words stand all over running text, but hardly in menus and lists, so the chains of content words after them
 are spread evenly over a text and survive edits elsewhere. A fingerprint is the set of these chains. Two fingerprints
 are compared by the Jaccard likeness of their sets; sets whose sizes alone rule a likeness out are never compared.
+
+Near copies are searched for among fingerprints of like length. Two sets that are alike share one of their rarest
+signatures, so only sets that do, in the same or in neighbouring ranges of length, are candidates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import saved
+from .components import connected_components
+
 #: Very common short words of English, German, French and Spanish.
 ANCHORS = ("the", "of", "and", "a", "is", "der", "die", "und", "das", "ist", "le", "la", "les", "et", "est", "el", "los", "que", "y", "es")
 #: A chain has up to three content words, which are words of at least four letters or digits.
@@ -51,3 +59,58 @@ def likeness(left: Column, right: Column, least: float = 0.0) -> Column:
     shared = F.size(F.array_intersect(left, right))
     value = shared / (small + large - shared)
     return F.when((small < large * F.lit(least)) | (value < least), F.lit(0.0)).otherwise(value)
+
+
+def _candidates(nodes: DataFrame, least: float) -> DataFrame:
+    """(reach, sig, fp, size, own): the places where sets meet that may be alike.
+
+    Of two sets with the likeness, each has a common signature among its rarest ones, as many as it may lack and one
+    more. ``reach`` numbers the ranges of length; a set stands in its own range and, for larger sets, in the next one.
+    """
+    all_of = nodes.select("fp", F.size("print").alias("size"), F.explode("print").alias("sig"))
+    shared = all_of.groupBy("sig").agg(F.count("*").alias("n")).where("n > 1")
+    rows = all_of.join(shared, "sig").groupBy("fp", "size").agg(F.array_sort(F.collect_list(F.struct("n", "sig"))).alias("common"))
+    # signatures that no other set has are the rarest, and nothing meets there
+    rarest = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1 - (F.col("size") - F.size("common"))
+    rows = rows.withColumn("rarest", rarest.cast("int")).where("rarest > 0")
+    place = F.log(F.col("size").cast("double")) / max(-math.log(least), 0.01)
+    own, last = F.floor(place), F.floor(place + 1 + 1e-9)
+    rows = rows.select("fp", "size", own.alias("home"), F.explode(F.sequence(own, last)).alias("reach"), F.slice("common", 1, F.col("rarest")).alias("common"))
+    return rows.select("reach", F.explode("common.sig").alias("sig"), "fp", "size", (F.col("reach") == F.col("home")).alias("own"))
+
+
+def near_copies(prints: DataFrame, id_col: str = "doc_id", print_col: str = "fingerprint", least: float = 0.8) -> DataFrame:
+    """``prints`` with ``component``: the smallest id that links of fingerprints with a likeness of ``least`` lead to.
+
+    Sets that meet are first compared with one of them. Only those that are then not yet connected are compared with
+    each other, so many copies of one text cost no more than their number. A null id never names a group, unless it has
+    no other; an empty table gives no rows. ``prints`` is read several times and should be a written table.
+    """
+    if not 0 < least <= 1:
+        raise ValueError("least must be above 0 and at most 1")
+    mark = F.xxhash64(print_col)
+    nodes = saved(prints.select(mark.alias("fp"), F.col(print_col).alias("print")).dropDuplicates(["fp"]))
+    meet, place = saved(_candidates(nodes, least)), ["reach", "sig"]
+    fits = lambda a, b: F.least(a, b) >= F.greatest(a, b) * least - 1e-9
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        sides = pairs.join(nodes.toDF("a", "left"), "a").join(nodes.toDF("b", "right"), "b")
+        return saved(sides.where(likeness(F.col("left"), F.col("right"), least) > 0).select("a", "b"))
+
+    first = meet.where("own").groupBy(*place).agg(F.min("fp").alias("b"), F.min_by("size", "fp").alias("b_size"))
+    links = linked(meet.join(first, place).where((F.col("fp") != F.col("b")) & fits(F.col("size"), F.col("b_size"))).select(F.col("fp").alias("a"), "b"))
+    known = connected_components(links, "a", "b").withColumnRenamed("node", "fp")
+    meet = meet.join(known, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    apart = meet.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select(*place)
+    meet = saved(meet.join(apart, place).select(*place, "fp", "size", "component", "own"))
+    other = meet.drop("own").toDF(*place, "b", "b_size", "b_component")
+    pairs = meet.where("own").join(other, place).where((F.col("component") != F.col("b_component")) & fits(F.col("size"), F.col("b_size")))
+    links = links.unionAll(linked(pairs.select(F.col("fp").alias("a"), "b")))
+
+    groups = connected_components(links, "a", "b").toDF("fp", "group")
+    ids = prints.select(mark.alias("fp"), F.col(id_col).alias("id")).groupBy("fp").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    ids = saved(ids.join(groups, "fp", "left").where("n > 1 or group is not null").withColumn("group", F.coalesce("group", "fp")))
+    names = ids.join(ids.groupBy("group").agg(F.min("id").alias("_name")), "group").select(F.col("fp").alias("_fp"), "_name")
+    found = prints.withColumn("_fp", mark).join(names, "_fp", "left")
+    return found.select(*prints.columns, F.coalesce("_name", id_col).alias("component"))

@@ -155,6 +155,29 @@ def test_signatures_survive_edits(spark):
     assert all(high == (value if value >= 0.8 else 0) for value, high in near.values())
 
 
+def test_near_copies_match_brute_force(spark):
+    draw = random.Random(18)
+    sets = [[1], [1, 2, 3, 4], [1, 2, 3, 4, 5], [1, 2, 3, 4], [7, 8]]
+    for group in range(12):
+        base = draw.sample(range(1000 * group, 1000 * group + 900), draw.randint(4, 60)) + [-1, -2]
+        for _ in range(draw.choice([1, 3, 25])):
+            base = base[draw.randint(0, len(base) // 5) :] + draw.sample(range(10**6), draw.randint(0, len(base) // 5))
+            sets.append(sorted(set(base)))
+    draw.shuffle(sets)
+    alike = lambda a, b: len(a & b) / len(a | b) >= 0.8
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if alike(set(sets[a]), set(sets[b])):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame(list(enumerate(sets)), "doc_id long, fingerprint array<int>")
+    found = spot_signatures.near_copies(rows)
+    assert {r.doc_id: r.component for r in found.collect()} == dict(enumerate(group))
+    assert 20 < len(set(group)) < len(sets) - 20
+    assert spot_signatures.near_copies(rows.limit(0)).count() == 0
+
+
 def test_cuts_are_the_cheapest():
     draw = random.Random(9)
     for _ in range(100):
