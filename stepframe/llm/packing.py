@@ -27,6 +27,8 @@ from .common import text_of
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The published split pattern of the vocabulary, with possessive repeats.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: The vocabulary's special token, which texts may contain.
+SPECIAL = {"<|endoftext|>": 50256}
 SEPARATOR = 0
 SENTENCE_COST, INNER_COST = 8, 32
 INNER_STEP = 32
@@ -42,9 +44,9 @@ def tokenizer(folder: str):
 
     with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
-    ends = np.zeros(max(ranks.values()) + 1, bool)
+    ends = np.zeros(max(*ranks.values(), *SPECIAL.values()) + 1, bool)
     ends[[rank for token, rank in ranks.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), ends
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL), ends
 
 
 def cut_places(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +116,7 @@ def _pack(batches: Iterable[pa.RecordBatch], folder: str, size: int) -> Iterator
 
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = np.array([*encoder.encode_ordinary(text.as_py()), SEPARATOR], np.dtype("<u4"))
+            ids = np.array([*encoder.encode(text.as_py(), allowed_special="all"), SEPARATOR], np.dtype("<u4"))
             for at in range(0, len(ids), BLOCK):
                 parts.append((doc, at, len(ids), ids[at : at + BLOCK]))
                 waiting += len(parts[-1][3])
@@ -128,8 +130,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
     """One row per piece: doc_id, start (the document's tokens before it), length, ids_crc32, doc_tokens, sequence_id, offset.
 
     A document is the tokens of its text and a closing separator (id 0); a null text is empty. Every token lies in
-    exactly one piece, and the pieces of a sequence follow each other from offset 0. Texts that look like special tokens
-    are ordinary text. ``ids_crc32`` is the checksum of the ids as little-endian 32-bit numbers. Within a partition the
+    exactly one piece, and the pieces of a sequence follow each other from offset 0. The text of the special
+    token ``<|endoftext|>`` is that one token. ``ids_crc32`` is the checksum of the ids as little-endian 32-bit numbers. Within a partition the
     documents go by id, so a repeated task gives the same pieces; a repeated row is packed again, a null id stays null.
     An empty table gives no rows. ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """

@@ -190,10 +190,9 @@ def test_cuts_are_the_cheapest():
 
 def test_packed_pieces_hold_every_token(spark):
     draw = random.Random(10)
-    texts = [None, "", " ", "One. Two! <|endoftext|> é😀", "x" * 5000, *(prose(draw, "etaoin.", draw.randint(1, 900)) for _ in range(60)), prose(draw, "abc", 400_000)]
+    texts = [None, "", " ", "One. Two! <|endoftext|> é😀", "<|endoftext|><|endoftext|>\n a", "x" * 5000, *(prose(draw, "etaoin.", draw.randint(1, 900)) for _ in range(60)), prose(draw, "abc", 400_000)]
     rows = packing.pack(documents(spark, texts).repartition(3)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     own, filled = {}, {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == filled.get(r.sequence_id, 0)
