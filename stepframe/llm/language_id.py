@@ -2,7 +2,11 @@
 
 A text is the mean of the embeddings of its letter groups (two to four bytes long, word borders included), found by
 hashing. The model is trained by stochastic gradient descent in numpy on a bounded sample of labelled texts, its scores
-are calibrated on a part of the sample that training leaves out, and scores below a threshold found there are rejected.
+are calibrated on a part of the sample that training leaves out.
+
+A softmax always prefers some language, so texts in none of them are told by a second score: how common their letter
+groups are in the known languages. Texts that mix known languages keep a high one. Its threshold is found on the texts
+left out, each seen with all languages and without its own.
 """
 
 from __future__ import annotations
@@ -23,8 +27,6 @@ LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes that are not letters count as word borders.
 BORDERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 BLOCK = 1 << 20
-#: No text is rejected whose score is this many times that of a guess; texts that mix known languages stay.
-NEAR_CHANCE = 1.25
 
 
 def subwords(text: str) -> np.ndarray:
@@ -39,29 +41,39 @@ def subwords(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``weights`` holds the score that each hashed subword adds for each language: its embedding times the softmax layer."""
+    """``weights`` holds the score that each hashed subword adds for each language: its embedding times the softmax layer.
+
+    Its last column is the logarithm of the subword's share in the known languages. A text whose mean of these is below
+    ``threshold`` is in no known language.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     sharpness: float = 1.0
-    threshold: float = 0.0
+    threshold: float = -np.inf
 
-    def logits(self, text: str) -> np.ndarray:
-        total, n = np.zeros(len(self.languages)), 0
+    def logits(self, text: str) -> tuple[np.ndarray, float]:
+        """The score of each language, and how common the subwords of the text are."""
+        total, n = np.zeros(len(self.languages) + 1), 0
         for at in range(0, len(text), BLOCK):
             ids = subwords(text[at : at + BLOCK])
             counts = np.bincount(ids, minlength=BUCKETS) if len(ids) > BUCKETS else None
             total += self.weights[ids].sum(axis=0) if counts is None else counts @ self.weights
             n += len(ids)
-        return total / max(n, 1) + self.bias
+        total /= max(n, 1)
+        return total[:-1] + self.bias, total[-1]
+
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The likeliest language, its calibrated probability, and whether the text is rejected.
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its calibrated probability; ``und`` and 0 for null or a text without a letter."""
+        Null and a text without a letter are ``und`` with probability 0.
+        """
         if not self.languages or not text or not LETTER.search(text):
-            return UNKNOWN, 0.0
-        p = _softmax(self.logits(text) * self.sharpness)
-        return self.languages[int(p.argmax())], float(p.max())
+            return UNKNOWN, 0.0, True
+        scores, common = self.logits(text)
+        p = _softmax(scores * self.sharpness)
+        return self.languages[int(p.argmax())], float(p.max()), bool(common < self.threshold)
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -76,7 +88,7 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
     """
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS, 1)), np.zeros(0))
     rng = np.random.default_rng(seed)
     embed, layer, bias = rng.normal(0, 0.1, (BUCKETS, dimensions)), np.zeros((dimensions, len(languages))), np.zeros(len(languages))
     seen = [(*np.unique(subwords(t), return_counts=True), languages.index(y)) for t, y in zip(texts, labels)]
@@ -93,12 +105,22 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
             layer -= step * np.outer(mean, error)
             bias -= 0.1 * step * error
             embed[ids] -= step * part * down
-    model = LanguageModel(languages, (embed @ layer).astype(np.float32), bias)
-    scores = np.array([(model.weights[i] * (c / max(1, c.sum()))[:, None]).sum(axis=0) + bias for i, c, _ in held])
+    counted = np.full((len(languages), BUCKETS), 0.5)
+    for ids, counts, y in learn:
+        counted[y, ids] += counts
+    shares = counted / counted.sum(axis=1, keepdims=True)
+    common = np.log(shares.mean(axis=0))
+    model = LanguageModel(languages, np.column_stack([embed @ layer, common]).astype(np.float32), bias)
+    scores = np.array([(model.weights[i, :-1] * (c / max(1, c.sum()))[:, None]).sum(axis=0) + bias for i, c, _ in held])
     truth = np.array([y for *_, y in held])
     loss = lambda s: -np.log(np.maximum(_softmax(scores * s)[np.arange(len(truth)), truth], 1e-12)).mean()
     model.sharpness = min((0.25, 0.5, 1.0, 2.0, 4.0, 8.0), key=loss)
-    model.threshold = min(NEAR_CHANCE / len(languages), float(np.quantile(_softmax(scores * model.sharpness).max(axis=1), lost)))
+    mean = lambda table, ids, counts: float(table[ids] @ counts / max(1, counts.sum()))
+    model.threshold = float(np.quantile([mean(common, i, c) for i, c, _ in held], lost))
+    if len(languages) > 1:
+        without = [np.log((shares.sum(axis=0) - own) / (len(languages) - 1)) for own in shares]
+        strange = float(np.quantile([mean(without[y], i, c) for i, c, y in held], 0.99))
+        model.threshold = min(model.threshold, (model.threshold + strange) / 2)
     return model
 
 
@@ -127,15 +149,14 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with lang_pred, score (0 to 1) and rejected.
 
-    A null text and one without a letter are ``und`` with score 0 and rejected, as is any text whose score is below the
-    model's threshold, which still names its likeliest language. Whole texts are read, in blocks, so their length only
+    A null text and one without a letter are ``und`` with score 0 and rejected, as is any text in none of the
+    model's languages, which still names the likeliest one. Whole texts are read, in blocks, so their length only
     costs time. Columns that have one of the three names are replaced; an empty table gives no rows.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "rejected"])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
-    named = docs.withColumn("_said", of(text_of(text_col))).select(*kept, "_said.lang_pred", "_said.score")
-    return named.withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("score") < F.lit(model.threshold)))
+    return docs.withColumn("_said", of(text_of(text_col))).select(*kept, "_said.lang_pred", "_said.score", "_said.rejected")

@@ -45,6 +45,18 @@ def test_language_on_held_out_texts(spark):
     assert untrained.first().lang_pred == "und"
 
 
+def test_unlearned_languages_are_rejected_and_mixed_known_ones_stay():
+    draw = random.Random(3)
+    letters = {"en": "theandofi", "de": "schüendrß", "fr": "élaqueouxç"}
+    rows = [(prose(draw, s, draw.randint(20, 80)), lang) for lang, s in letters.items() for _ in range(120)]
+    draw.shuffle(rows)
+    model = language_id.fit(*map(list, zip(*rows)))
+    rejected = lambda texts: sum(model.predict(t)[2] for t in texts)
+    assert rejected(" ".join(prose(draw, s, 20) for s in letters.values()) for _ in range(100)) <= 1
+    assert rejected(prose(draw, "zwyłkobęjn", 40) for _ in range(100)) >= 99
+    assert rejected(prose(draw, "qwrtzpsdfghjklxcvbnm", 40) for _ in range(100)) >= 99
+
+
 def test_main_text_of_unseen_pages():
     model = main_text.default_model()
     right = total = 0
