@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import load
-from . import exact_copies, language_id, main_text, packing, personal_data, secret_scan, simhash, source_mix, warc_archive
+from . import byte_pairs, exact_copies, language_id, lexical_search, main_text, packing, personal_data, secret_scan, simhash, source_mix, token_alignment, warc_archive
 from .common import span_digest
 
 
@@ -61,3 +61,23 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data of every document: a count of each known format and the places of all that was found."""
     return span_digest(personal_data.find_personal_data(load(spark, folder, "documents")), personal_data.KINDS)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with how the tokens of two vocabularies cover its text, and how common their links are."""
+    return token_alignment.align_tokens(load(spark, folder, "documents")).drop("groups")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the number and digest of its tokens, and the digest of the text that they decode to."""
+    docs = load(spark, folder, "documents").select("doc_id", byte_pairs.encoded(F.col("text")).alias("ids"))
+    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
+    return docs.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2(byte_pairs.decoded(F.col("ids")), 256).alias("decoded_sha256")
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that are most like each benchmark item by their words."""
+    found = lexical_search.ranked_search(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+    return found.withColumnRenamed("item", "item_id")
