@@ -16,7 +16,7 @@ from ..plans import analyses as an
 from ..plans import lineage
 from ..plans.pipeline import plan_text as explain_plans
 from ..session import load
-from ..sources import landing
+from ..sources import discovery, landing
 
 MAIN_DATASOURCE = "00000000-0000-4000-8000-000000000001"
 RESULT_TYPE = "struct<row_count:bigint,schema:map<string,string>>"
@@ -314,7 +314,8 @@ def _definitions(spark: SparkSession, base: str) -> list[tuple[str, dict]]:
 
 
 def file_source(spark: SparkSession, base: str, config: dict) -> DataFrame:
-    """The records of a file source: an uploaded CSV, NDJSON or JSON file, or a Parquet file of the folder.
+    """The records of a file source with the columns and types found in its files: uploaded CSV, NDJSON or JSON files,
+    or a Parquet file of the folder.
 
     Without ``file_path``, all uploaded files of the type.
     """
@@ -325,14 +326,14 @@ def file_source(spark: SparkSession, base: str, config: dict) -> DataFrame:
     if path:
         lines = lines.where(F.col("file_name") == path)
     if kind == "csv":
-        rows, _ = landing.read_csv_lines(lines, landing.CsvOptions.from_config(config))
-    elif kind == "ndjson":
-        rows, _ = landing.read_ndjson_lines(lines)
-    elif kind == "json":
-        rows, _ = landing.read_json_array_lines(lines)
-    else:
-        raise ValueError(f"unknown file type {kind!r}")
-    return rows.drop("file_name", "line_no", "position")
+        options = landing.CsvOptions.from_config(config)
+        names = [path] if path else [r.file_name for r in lines.select("file_name").distinct().collect()]
+        return discovery.read_csv_columns(lines, landing.options_frame(spark, dict.fromkeys(names, options)))
+    if kind == "ndjson":
+        return discovery.read_records(lines.dropDuplicates(["file_name", "line_no"]).select(F.col("line").alias("record")))
+    if kind == "json":
+        return discovery.read_records(landing.array_elements(lines).select("record"))
+    raise ValueError(f"unknown file type {kind!r}")
 
 
 def source_resolver(spark: SparkSession, base: str):
@@ -342,6 +343,8 @@ def source_resolver(spark: SparkSession, base: str):
     ds = {r["datasource_id"]: (r["source_type"], json.loads(r["config"])) for r in load(spark, base, "datasources").collect()}
     log = load(spark, base, "snapshot_log")
 
+    files: dict[str, DataFrame] = {}  # columns are found once per source
+
     def resolve(datasource_id: str) -> DataFrame:
         if datasource_id == MAIN_DATASOURCE:
             return load(spark, base, "dataset_rows")
@@ -357,7 +360,9 @@ def source_resolver(spark: SparkSession, base: str):
 
             return run_query(spark, cfg["query"], {"main": load(spark, base, "dataset_rows")})
         if kind == "file":
-            return file_source(spark, base, cfg)
+            if datasource_id not in files:
+                files[datasource_id] = file_source(spark, base, cfg)
+            return files[datasource_id]
         raise ValueError(f"datasource {datasource_id!r} ({kind}) is not available here")
 
     return resolve
