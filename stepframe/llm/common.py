@@ -14,18 +14,31 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-#: The column that numbers the rows of a written table.
-ROW = "_row"
+def new_name(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` from a written table in which ``ROW`` is another number for every row; taken as it is if it has the column."""
-    return docs if ROW in docs.columns else saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
+def numbered(docs: DataFrame, row: Column | None = None) -> tuple[DataFrame, str]:
+    """``docs`` with one more column that is different in every row, and its name.
+
+    ``row`` may give such values if they stay the same however often ``docs`` is read; else ``docs`` is written once.
+    """
+    name = new_name("_row", docs)
+    return (saved(docs.withColumn(name, F.monotonically_increasing_id())) if row is None else docs.withColumn(name, row)), name
+
+
+def row_in_file() -> Column:
+    """What tells the rows of a table apart that is read from one folder of Parquet files."""
+    return F.struct("_metadata.file_name", "_metadata.row_index")
 
 
-def row_key(id_col: str, text_col: str) -> Column:
+def row_key(id_col: str, text_col: str, row: str) -> Column:
     """A key that no two rows of a numbered table share: in the order of the ids, null last, then by text and row."""
-    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.col(ROW).alias("row"))
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.col(row).alias("row"))
 
 
 def text_of(column: str) -> Column:

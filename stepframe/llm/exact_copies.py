@@ -8,10 +8,10 @@ need be, with the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import ROW, numbered, row_key, same_spacing, text_of
+from .common import new_name, numbered, row_key, same_spacing, text_of
 
 #: Bits of the table of suspects: 8 million, in rows of 32,768 bits, 1 MB together.
 SUSPECT_BITS = 1 << 23
@@ -55,8 +55,12 @@ def copy_groups(
     )
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the copies: of equal texts, exactly one row stays, one with the smallest id. A null id comes last."""
-    rows = numbered(docs)
-    copies = copy_groups(rows.withColumn("_key", row_key(id_col, text_col)), "_key", text_col).where("not kept")
-    return rows.join(copies.select(F.col("id.row").alias(ROW)), ROW, "left_anti").select(*docs.columns)
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row: Column | None = None) -> DataFrame:
+    """``docs`` without the copies: of equal texts, exactly one row stays, one with the smallest id. A null id comes last.
+
+    ``row`` may tell the rows apart (see ``common.numbered``); else ``docs`` is written once.
+    """
+    rows, name = numbered(docs, row)
+    key = new_name("_key", rows)
+    copies = copy_groups(rows.withColumn(key, row_key(id_col, text_col, name)), key, text_col).where("not kept")
+    return rows.join(copies.select(F.col("id.row").alias(name)), name, "left_anti").select(*docs.columns)

@@ -16,17 +16,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import text_of
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes that are not letters count as word borders.
 BORDERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 BLOCK = 1 << 20
+#: Words like keys, numbers and addresses, which are in no language.
+CODE = re.compile(r"[^\s\d@=/]*+[\d@=/]\S*")
 
 
 def subwords(text: str) -> np.ndarray:
@@ -44,7 +45,8 @@ class LanguageModel:
     """``weights`` holds the score that each hashed subword adds for each language: its embedding times the softmax layer.
 
     Its last column is the logarithm of the subword's share in the known languages. A text whose mean of these is below
-    ``threshold`` is in no known language.
+    ``threshold`` is in no known language. The fewer different subwords a text has, the more its mean strays by chance, so
+    ``spread`` over the root of their number is allowed below the threshold.
     """
 
     languages: list[str]
@@ -52,6 +54,7 @@ class LanguageModel:
     bias: np.ndarray
     sharpness: float = 1.0
     threshold: float = -np.inf
+    spread: float = 0.0
 
     def logits(self, text: str) -> tuple[np.ndarray, float]:
         """The score of each language, and how common the subwords of the text are."""
@@ -69,11 +72,23 @@ class LanguageModel:
 
         Null and a text without a letter are ``und`` with probability 0.
         """
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         scores, common = self.logits(text)
         p = _softmax(scores * self.sharpness)
-        return self.languages[int(p.argmax())], float(p.max()), bool(common < self.threshold)
+        return self.languages[int(p.argmax())], float(p.max()), bool(common < self.threshold and self.is_strange(text))
+
+    def is_strange(self, text: str) -> bool:
+        """Whether a text is in no known language, apart from words with digits or signs of addresses in them."""
+        plain = CODE.sub(" ", text)
+        return not plain.strip() or self.logits(plain)[1] < self.threshold - self.spread / max(1, self.variety(plain)) ** 0.5
+
+    def variety(self, text: str) -> int:
+        """The number of different subwords of a text."""
+        seen = np.zeros(BUCKETS, bool)
+        for at in range(0, len(text), BLOCK):
+            seen[subwords(text[at : at + BLOCK])] = True
+        return int(seen.sum())
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -115,6 +130,7 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
     truth = np.array([y for *_, y in held])
     loss = lambda s: -np.log(np.maximum(_softmax(scores * s)[np.arange(len(truth)), truth], 1e-12)).mean()
     model.sharpness = min((0.25, 0.5, 1.0, 2.0, 4.0, 8.0), key=loss)
+    model.spread = 4 * float(np.mean([common[i].std() for i, _, _ in held]))
     mean = lambda table, ids, counts: float(table[ids] @ counts / max(1, counts.sum()))
     model.threshold = float(np.quantile([mean(common, i, c) for i, c, _ in held], lost))
     if len(languages) > 1:
@@ -125,7 +141,7 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 1500, chars: int = 1200) -> LanguageModel:
-    """A model trained on about ``per_language`` texts of every language of ``labelled``, at most twice as many.
+    """A model trained on about ``per_language`` different texts of every language of ``labelled``, at most twice as many.
 
     From a sampled text longer than ``chars`` one passage of that length is used, at a place that its hash chooses. The
     sample depends on the texts only. Rows whose text or language is null are left out; with no other, the model knows
@@ -140,7 +156,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     pick = F.xxhash64("text")
     chosen = rows.where(F.pmod(pick, F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     at = F.pmod(F.xxhash64(pick), F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
-    sample = chosen.select("lang", F.substring("text", at, F.lit(chars)).alias("text")).limit(2 * per_language * len(counts)).collect()
+    passages = chosen.groupBy("lang", pick.alias("pick")).agg(F.min(F.substring("text", at, F.lit(chars))).alias("text"))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
+    sample = passages.withColumn("place", first).where(F.col("place") <= 2 * per_language).collect()
     sample = sorted((r.text, r.lang) for r in sample)
     np.random.default_rng(1).shuffle(sample)
     return fit([t for t, _ in sample], [y for _, y in sample])

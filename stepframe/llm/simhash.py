@@ -20,10 +20,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import ROW, numbered, row_key, saved, text_of
+from .common import new_name, numbered, row_key, saved, text_of
 from .components import connected_components
 
 SEED = 42
@@ -192,9 +192,13 @@ def near_duplicate_groups(
     return prints.join(named, "fp").select("id", "fp", "component")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with exactly one row of each group of near duplicates, one with the smallest id. A null id comes last."""
-    rows = numbered(docs)
-    groups = near_duplicate_groups(rows.withColumn("_key", row_key(id_col, text_col)), "_key", text_col, shingle_words, max_bits)
-    copies = groups.where("id != component").select(F.col("id.row").alias(ROW))
-    return rows.join(copies, ROW, "left_anti").select(*docs.columns)
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3, row: Column | None = None) -> DataFrame:
+    """``docs`` with exactly one row of each group of near duplicates, one with the smallest id. A null id comes last.
+
+    ``row`` may tell the rows apart (see ``common.numbered``); else ``docs`` is written once.
+    """
+    rows, name = numbered(docs, row)
+    key = new_name("_key", rows)
+    groups = near_duplicate_groups(rows.withColumn(key, row_key(id_col, text_col, name)), key, text_col, shingle_words, max_bits)
+    copies = groups.where("id != component").select(F.col("id.row").alias(name))
+    return rows.join(copies, name, "left_anti").select(*docs.columns)

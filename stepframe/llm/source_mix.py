@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.ordered import ordered_index
-from .common import ROW, numbered, row_key, saved, text_of
+from .common import new_name, numbered, row_key, saved, text_of
 
 #: Random offsets drawn for each source.
 OFFSETS = 16
@@ -75,10 +75,14 @@ def mix_sources(
     )
 
 
-def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
-    """The mix itself: every row as many times as the mix takes it. Rows with a null or repeated id are rows of their own."""
-    rows = numbered(docs)
-    copies = mix_sources(rows.withColumn("_key", row_key(id_col, text_col)), "_key", text_col, source_col, **settings).where("copies > 0")
-    copies = copies.select(F.col("id.row").alias(ROW), F.col("copies").alias("_copies"))
-    taken = rows.join(copies, ROW).withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return taken.select(*(c for c in docs.columns if c != ROW))
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", row: Column | None = None, **settings) -> DataFrame:
+    """The mix itself: every row as many times as the mix takes it. Rows with a null or repeated id are rows of their own.
+
+    ``row`` may tell the rows apart (see ``common.numbered``); else ``docs`` is written once.
+    """
+    rows, name = numbered(docs, row)
+    key, times = new_name("_key", rows), new_name("_times", rows)
+    copies = mix_sources(rows.withColumn(key, row_key(id_col, text_col, name)), key, text_col, source_col, **settings).where("copies > 0")
+    copies = copies.select(F.col("id.row").alias(name), F.col("copies").alias(times))
+    taken = rows.join(copies, name).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
+    return taken.select(*docs.columns)

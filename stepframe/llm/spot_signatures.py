@@ -20,8 +20,14 @@ from .components import connected_components
 
 #: Very common short words of English, German, French and Spanish.
 ANCHORS = ("the", "of", "and", "a", "is", "der", "die", "und", "das", "ist", "le", "la", "les", "et", "est", "el", "los", "que", "y", "es")
+#: Words of up to three letters or digits that are no anchors, and runs of anchors. Without the former and with one sign for
+#: each of the latter, at most one sign stands between two content words, so a chain is found in a few steps.
+SHORT = r" (?!(?:%s) )\S{1,3}(?= )" % "|".join(ANCHORS)
+RUN = r"(?: (?:%s)(?= ))++" % "|".join(ANCHORS)
 #: A chain has up to three content words, which are words of at least four letters or digits.
-CHAIN = r"(?<= )(?:%s)(?=((?:(?: \S{1,3}(?= ))*+ \S{4,}+){1,3}))" % "|".join(ANCHORS)
+CHAIN = r"\+(?=((?:(?: \+)? \S{4,}+){1,3}))"
+#: Counters in the sketch of how common signatures are.
+COUNTERS = 1 << 16
 
 
 def plain_words(text: Column) -> Column:
@@ -35,9 +41,10 @@ def plain_words(text: Column) -> Column:
 
 def signatures(words: Column) -> Column:
     """The sorted set of hashed chains of a text from ``plain_words``; null for a text without content words."""
-    chains = F.regexp_extract_all(words, F.lit(CHAIN), F.lit(1))
-    content = lambda chain: F.hash(F.regexp_replace(chain, r" \S{1,3}(?= )", ""))
-    return F.when(F.size(chains) > 0, F.array_sort(F.array_distinct(F.transform(chains, content))))
+    marked = F.regexp_replace(F.regexp_replace(words, SHORT, ""), RUN, " +")
+    chains = F.regexp_extract_all(marked, F.lit(CHAIN), F.lit(1))
+    content = lambda chain: F.hash(F.replace(chain, F.lit(" +"), F.lit("")))
+    return F.when(F.size(chains) > 0, F.sort_array(F.array_distinct(F.transform(chains, content))))
 
 
 def fingerprint(text: Column) -> Column:
@@ -61,22 +68,31 @@ def likeness(left: Column, right: Column, least: float = 0.0) -> Column:
     return F.when((small < large * F.lit(least)) | (value < least), F.lit(0.0)).otherwise(value)
 
 
-def _candidates(nodes: DataFrame, least: float) -> DataFrame:
-    """(reach, sig, fp, size, own): the places where sets meet that may be alike.
+def _commonness(prints: DataFrame) -> DataFrame:
+    """One row with about how many sets hold each signature: a list of ``COUNTERS`` numbers, which signatures share by hash."""
+    sigs = prints.select(F.explode("print").alias("sig"))
+    counted = sigs.groupBy(F.pmod("sig", F.lit(COUNTERS)).cast("long").alias("id")).agg(F.count("*").alias("n"))
+    every = prints.sparkSession.range(COUNTERS).join(counted, "id", "left")
+    return every.agg(F.transform(F.sort_array(F.collect_list(F.struct("id", F.coalesce("n", F.lit(0)).alias("n")))), lambda x: x["n"]).alias("held"))
 
-    Of two sets with the likeness, each has a common signature among its rarest ones, as many as it may lack and one
-    more. ``reach`` numbers the ranges of length; a set stands in its own range and, for larger sets, in the next one.
+
+def _candidates(prints: DataFrame, least: float) -> DataFrame:
+    """(reach, sig, fp, size, own): the places where different sets meet that may be alike.
+
+    In any order of the signatures that is the same for all sets, two sets with the likeness share one of their first
+    ones, as many as a set may lack and one more. Only these are dealt out, rare ones first, so that few sets meet.
+    ``reach`` numbers the ranges of length; a set stands in its own range and, for larger sets, in the next one.
     """
-    all_of = nodes.select("fp", F.size("print").alias("size"), F.explode("print").alias("sig"))
-    shared = all_of.groupBy("sig").agg(F.count("*").alias("n")).where("n > 1")
-    rows = all_of.join(shared, "sig").groupBy("fp", "size").agg(F.array_sort(F.collect_list(F.struct("n", "sig"))).alias("common"))
-    # signatures that no other set has are the rarest, and nothing meets there
-    rarest = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1 - (F.col("size") - F.size("common"))
-    rows = rows.withColumn("rarest", rarest.cast("int")).where("rarest > 0")
+    rows = prints.join(F.broadcast(_commonness(prints))).withColumn("size", F.size("print"))
+    first = (F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1).cast("int")
+    ranked = F.sort_array(F.transform("print", lambda s: F.struct(F.get("held", F.pmod(s, F.lit(COUNTERS))).alias("n"), s.alias("sig"))))
     place = F.log(F.col("size").cast("double")) / max(-math.log(least), 0.01)
     own, last = F.floor(place), F.floor(place + 1 + 1e-9)
-    rows = rows.select("fp", "size", own.alias("home"), F.explode(F.sequence(own, last)).alias("reach"), F.slice("common", 1, F.col("rarest")).alias("common"))
-    return rows.select("reach", F.explode("common.sig").alias("sig"), "fp", "size", (F.col("reach") == F.col("home")).alias("own"))
+    rows = rows.select("fp", "size", own.alias("home"), F.sequence(own, last).alias("reach"), F.slice(ranked, 1, first)["sig"].alias("sig"))
+    rows = rows.withColumn("reach", F.explode("reach")).withColumn("sig", F.explode("sig"))
+    rows = rows.select("reach", "sig", "fp", "size", (F.col("reach") == F.col("home")).alias("own"))
+    shared = rows.groupBy("reach", "sig").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low != high").select("reach", "sig")
+    return rows.join(shared, ["reach", "sig"]).distinct()
 
 
 def near_copies(prints: DataFrame, id_col: str = "doc_id", print_col: str = "fingerprint", least: float = 0.8) -> DataFrame:
@@ -89,8 +105,9 @@ def near_copies(prints: DataFrame, id_col: str = "doc_id", print_col: str = "fin
     if not 0 < least <= 1:
         raise ValueError("least must be above 0 and at most 1")
     mark = F.xxhash64(print_col)
-    nodes = saved(prints.select(mark.alias("fp"), F.col(print_col).alias("print")).dropDuplicates(["fp"]))
-    meet, place = saved(_candidates(nodes, least)), ["reach", "sig"]
+    marked = prints.select(mark.alias("fp"), F.col(print_col).alias("print"))
+    meet, place = saved(_candidates(marked, least)), ["reach", "sig"]
+    nodes = saved(marked.join(meet.select("fp").distinct(), "fp", "left_semi").dropDuplicates(["fp"]))
     fits = lambda a, b: F.least(a, b) >= F.greatest(a, b) * least - 1e-9
 
     def linked(pairs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from stepframe.llm.common import row_in_file
 from stepframe.llm.components import connected_components
 from stepframe.llm.exact_copies import copy_groups, drop_copies
 from stepframe.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
@@ -154,3 +155,15 @@ def test_one_row_of_equal_texts_stays_whatever_its_id(spark, drop):
     rows = [(1, "one text"), (1, "one text"), (2, "one text"), (2, "quite another story"), (None, "one text"), (None, "no id here"), (None, "no id here")]
     left = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.text, r.doc_id) for r in left) == [("no id here", None), ("one text", 1), ("quite another story", 2)]
+
+
+def test_rows_are_told_apart_whatever_the_columns_are_called(spark, tmp_path):
+    texts = ["one text that is here twice", "one text  that is here twice", "another text of some words", None, ""]
+    rows = documents(spark, texts, ["a"] * 5).withColumn("_row", F.lit(7)).withColumn("_key", F.lit(7)).withColumn("_times", F.lit(7))
+    rows.repartition(3).write.parquet(f"{tmp_path}/docs")
+    stored = spark.read.parquet(f"{tmp_path}/docs")
+    for docs, row in ((rows, None), (stored, row_in_file())):
+        for kept in (drop_copies(docs, row=row), drop_near_duplicates(docs, row=row)):
+            assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 2, 3}
+        taken = Counter(r.doc_id for r in take_mix(docs, share=1.0, row=row).collect())
+        assert taken == dict.fromkeys(range(5), 1)

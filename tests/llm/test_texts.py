@@ -57,6 +57,25 @@ def test_unlearned_languages_are_rejected_and_mixed_known_ones_stay():
     assert rejected(prose(draw, "qwrtzpsdfghjklxcvbnm", 40) for _ in range(100)) >= 99
 
 
+def test_short_and_repetitive_texts_in_known_languages_stay():
+    draw = random.Random(5)
+    letters = {"en": "theandofi", "de": "schüendrß", "fr": "élaqueouxç"}
+    rows = [(prose(draw, s, draw.randint(20, 80)), lang) for lang, s in letters.items() for _ in range(120)]
+    draw.shuffle(rows)
+    model = language_id.fit(*map(list, zip(*rows)))
+    short = [prose(draw, s, 2) + " id 4711-x9" for s in letters.values() for _ in range(100)]
+    repeated = [(prose(draw, s, 1) + " ") * 200 for s in letters.values() for _ in range(100)]
+    assert sum(model.predict(t)[2] for t in short + repeated) <= 3
+    assert [model.predict(t) for t in ("½ ² ① Ⅷ", "12 _")] == [("und", 0.0, True)] * 2
+
+
+def test_copies_do_not_fill_the_training_sample(spark):
+    draw = random.Random(6)
+    rows = [("the same text " * 3, "en")] * 900 + [(prose(draw, "theandofi", 20), "en") for _ in range(60)] + [(prose(draw, "schüendrß", 20), "de") for _ in range(60)]
+    model = language_id.train(documents(spark, *zip(*rows)), per_language=2000)
+    assert [model.predict(prose(draw, s, 20))[0] for s in ("theandofi", "schüendrß")] == ["en", "de"]
+
+
 def test_main_text_of_unseen_pages():
     model = main_text.default_model()
     right = total = 0
