@@ -82,6 +82,8 @@ def check_code(code: str) -> ast.Module:
             raise ForbiddenCode(f"use of {node.id!r} is not allowed")
         elif isinstance(node, ast.Attribute) and node.attr not in ALLOWED_ATTRIBUTES:
             raise ForbiddenCode(f"access to {node.attr!r} is not allowed")
+        elif isinstance(node, ast.MatchClass) and node.kwd_attrs:
+            raise ForbiddenCode("class patterns that read attributes are not allowed")
     if not any(isinstance(n, ast.FunctionDef) for n in tree.body):
         raise ForbiddenCode("code must define a function")
     return tree

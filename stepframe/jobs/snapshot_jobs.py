@@ -67,6 +67,11 @@ def _outputs_store(spark: SparkSession, base: str, purpose: str, store: versione
     return store
 
 
+def _stored(store: versioned.SnapshotStore) -> tuple[DataFrame, DataFrame]:
+    """The log of a store and the current snapshot of each of its tables, named as in the given tables."""
+    return tuple(df.withColumnRenamed("table_id", "datasource_id") for df in (store.log(), store.current()))
+
+
 def _new_snapshots(cur: DataFrame, log: DataFrame, operation: str, schema_col: str = "schema_json") -> DataFrame:
     """One new snapshot entry per datasource: ids continue after the largest id in the log."""
     base_id = log.agg(F.max("snapshot_id").alias("_b"))
@@ -88,9 +93,10 @@ def _new_snapshots(cur: DataFrame, log: DataFrame, operation: str, schema_col: s
 
 def build_output_full(spark: SparkSession, base: str, store: versioned.SnapshotStore | None = None) -> DataFrame:
     """Every output at its latest main snapshot, rewritten as one overwrite snapshot with that schema."""
-    rows, cur = _latest_rows(spark, base)
-    entries = _new_snapshots(cur, _log(spark, base), "overwrite")
+    rows, _ = _latest_rows(spark, base)
     store = _outputs_store(spark, base, "build-full", store)
+    log, cur = _stored(store)
+    entries = _new_snapshots(cur, log, "overwrite")
     ids = entries.select(F.col("table_id").alias("datasource_id"), F.col("snapshot_id").alias("_new"))
     data = rows.join(ids, "datasource_id").select(
         F.col("datasource_id").alias("table_id"), F.col("_new").alias("snapshot_id"), "row_id", "name", "value", "extra"
@@ -109,9 +115,13 @@ def _batch_rows(spark, base) -> DataFrame:
 
 
 def build_output_incremental(spark: SparkSession, base: str, store: versioned.SnapshotStore | None = None) -> DataFrame:
-    """Append the batch to every output whose latest schema holds value; earlier rows stay visible."""
-    log = _log(spark, base)
-    rows, cur = _latest_rows(spark, base)
+    """Append the batch to every output whose latest schema holds value; earlier rows stay visible.
+
+    Every call on the same ``store`` appends to what the calls before it left there.
+    """
+    store = _outputs_store(spark, base, "build-incremental", store)
+    log, cur = _stored(store)
+    rows = store.read().withColumnRenamed("table_id", "datasource_id").select(*OUT_COLS)
     schemas = snap.with_schema_map(log).select(F.col("snapshot_id").alias("_s"), "schema_map")
     targets = cur.join(schemas, cur["snapshot_id"] == schemas["_s"]).where(F.map_contains_key("schema_map", "value"))
     batch = _batch_rows(spark, base)
@@ -126,7 +136,6 @@ def build_output_incremental(spark: SparkSession, base: str, store: versioned.Sn
     kept = rows.join(targets.select("datasource_id"), "datasource_id", "left_semi")
     state = kept.unionByName(new_rows)
     entries = _new_snapshots(targets.select("datasource_id", "snapshot_id"), log, "append")
-    store = _outputs_store(spark, base, "build-incremental", store)
     ids = entries.select(F.col("table_id").alias("datasource_id"), F.col("snapshot_id").alias("_new"))
     data = new_rows.join(ids, "datasource_id").select(
         F.col("datasource_id").alias("table_id"), F.col("_new").alias("snapshot_id"), "row_id", "name", "value", "extra"

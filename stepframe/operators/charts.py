@@ -24,10 +24,13 @@ SCATTER_POINT_LIMIT = 5000  # most points a scatter table returns
 BOX_QUANTILES = {"q1": 0.25, "q3": 0.75}
 
 
-def y_aggregate(y: str | None, agg: str = "sum") -> Column:
+def y_aggregate(y: str | None, agg: str = "sum", df: DataFrame | None = None) -> Column:
+    """The aggregate of column ``y``, or the number of rows without one. Given ``df``, extremes ignore its NaN values."""
     if y is None:
         return F.count(F.lit(1))
     c = F.col(y)
+    if agg in ("min", "max") and df is not None and dict(df.dtypes).get(y) in ("double", "float"):
+        return min_ignoring_nan(c) if agg == "min" else max_ignoring_nan(c)
     return {
         "sum": lambda: sum_or_zero(c),
         "mean": lambda: F.avg(c),
@@ -61,7 +64,7 @@ def aggregate_table(
     xc = F.col(x) if isinstance(x, str) else x
     xn = x_name or (x if isinstance(x, str) else "x")
     keys = [xc.alias(xn)] + ([F.col(group)] if group else [])
-    aggs = [y_aggregate(y, agg).alias("y")]
+    aggs = [y_aggregate(y, agg, df).alias("y")]
     if sort_by == "custom":
         if not custom:
             raise ValueError("sort_by='custom' needs a custom column")
@@ -81,19 +84,19 @@ def bar(df: DataFrame, x: str, y: str | None = None, agg: str = "sum", group: st
 
 def pie(df: DataFrame, label: str, y: str | None = None, agg: str = "sum") -> DataFrame:
     """Value per label, largest first."""
-    out = df.groupBy(F.col(label).alias("label")).agg(y_aggregate(y, agg).alias("y"))
+    out = df.groupBy(F.col(label).alias("label")).agg(y_aggregate(y, agg, df).alias("y"))
     return out.orderBy(F.col("y").desc_nulls_last(), F.col("label").asc_nulls_first())
 
 
 def heatgrid(df: DataFrame, x: str, y: str, value: str | None = None, agg: str = "count") -> DataFrame:
     """One cell per (x, y) pair; by default the y column itself is aggregated."""
-    out = df.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(y_aggregate(value or y, agg).alias("value"))
+    out = df.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(y_aggregate(value or y, agg, df).alias("value"))
     return out
 
 
 def overlay(df: DataFrame, x: Column, series: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Several series on the same x in one aggregation: ``(name, column, aggregate)`` items."""
-    aggs = [y_aggregate(col, agg).alias(name) for name, col, agg in series]
+    aggs = [y_aggregate(col, agg, df).alias(name) for name, col, agg in series]
     return df.groupBy(x.alias("x")).agg(*aggs).orderBy(F.col("x").asc_nulls_first())
 
 

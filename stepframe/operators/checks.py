@@ -7,7 +7,8 @@ A check is ``{check_id, check_type, config (dict), critical}``.  Types:
 * ``column_null``          null % of ``column`` <= ``threshold`` (default 0)
 * ``null_percentage``      nulls over all cells, % <= ``threshold`` (negative fails)
 * ``column_unique``        distinct values of ``column`` (null counts one) = ``expected_unique`` (passes when absent)
-* ``column_range``         non-null min >= ``min`` and max <= ``max`` (NaN ignored; all-null fails)
+* ``column_range``         non-null min >= ``min`` and max <= ``max`` (NaN ignored; all-null fails); on dates and times the bounds
+                           are such texts, or seconds since 1970
 * ``duplicate_percentage`` 100 * (1 - distinct rows / rows) <= ``threshold`` over ``columns`` (default all)
 
 A missing column or an unknown type fails without measuring.  ``observed`` is
@@ -17,12 +18,16 @@ measures of all checks come from a single ``agg`` over the data.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .filters import parse_datetime
 
 CHECK_TYPES = {"row_count", "column_count", "column_null", "null_percentage", "column_unique", "column_range", "duplicate_percentage"}
 RESULT_SCHEMA = "check_id string, check_type string, critical boolean, passed boolean, observed double, message string"
@@ -112,13 +117,19 @@ def _plan(df: DataFrame, check: Mapping) -> tuple[dict, callable]:
         c = F.col(f"`{col}`")
         if _is_float_col(df, col):
             c = F.when(~F.isnan(c), c)
-        exprs = {f"min {col}": F.min(c).try_cast("double"), f"max {col}": F.max(c).try_cast("double")}
+        kind = df.schema[col].dataType
+        timed = isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType))
+        if not timed and not isinstance(kind, (T.NumericType, T.StringType, T.BooleanType)):
+            return {}, lambda r: (False, None, f"a range cannot be checked on {kind.simpleString()}")
+        number = (lambda x: F.unix_micros(x.cast("timestamp")) / 1e6) if timed else (lambda x: x.try_cast("double"))
+        limit = (lambda v: parse_datetime(v).replace(tzinfo=dt.timezone.utc).timestamp() if isinstance(v, str) else _num(v)) if timed else _num
+        exprs = {f"min {col}": number(F.min(c)), f"max {col}": number(F.max(c))}
 
         def assess(r):
             mn, mx = r[f"min {col}"], r[f"max {col}"]
             if mn is None:
                 return False, None, "column has no values"
-            lo, hi = _num(cfg.get("min")), _num(cfg.get("max"))
+            lo, hi = limit(cfg.get("min")), limit(cfg.get("max"))
             ok = (lo is None or mn >= lo) and (hi is None or mx <= hi)
             return ok, float(mn), f"range {mn}..{mx}"
         return exprs, assess

@@ -59,8 +59,8 @@ def test_replayed_first_batch_leaves_the_table_unchanged(spark):
         assert read_table(spark, store).count() == 2
 
 
-@pytest.mark.parametrize("tries, want", [(0, "[error: OSError: busy]"), (1, "[error: OSError: busy]"), (2, "A")])
-def test_a_model_is_always_called_once(spark, tries, want):
+@pytest.mark.parametrize("tries, want", [(0, "[error: OSError: busy]"), (1, "A"), (2, "A")])
+def test_a_failed_model_call_is_repeated(spark, tries, want):
     class Refusing:
         """A made-up model client that fails on its first call."""
 

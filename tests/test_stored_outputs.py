@@ -89,3 +89,12 @@ def test_check_results_join_the_history(spark, tmp_path):
     rows = history.collect()
     assert len({r.result_id for r in rows}) == len(rows) == 2 * len(found[0])
     assert {(r.healthcheck_id, r.passed) for r in rows} == {(r.check_id, r.passed) for r in found[0]}
+
+
+def test_every_incremental_build_appends(spark, store):
+    returned = [contents(jobs.build_output_incremental(spark, data_dir("sf0.001"), store)) for _ in range(2)]
+    added = returned[1] - returned[0]
+    assert store.log().groupBy("snapshot_id").count().where("count > 1").isEmpty()
+    chains = store.log().where("operation = 'append'").alias("a").join(store.log().where("operation = 'append'").alias("b"), F.expr("a.parent_snapshot_id = b.snapshot_id"))
+    assert chains.count() >= len({row[0] for row in added}) > 0
+    assert returned[1] == returned[0] + added and contents(store.read(), "table_id") == returned[1]
