@@ -88,11 +88,10 @@ def _candidates(prints: DataFrame, least: float) -> DataFrame:
     ranked = F.sort_array(F.transform("print", lambda s: F.struct(F.get("held", F.pmod(s, F.lit(COUNTERS))).alias("n"), s.alias("sig"))))
     place = F.log(F.col("size").cast("double")) / max(-math.log(least), 0.01)
     own, last = F.floor(place), F.floor(place + 1 + 1e-9)
-    rows = rows.select("fp", "size", own.alias("home"), F.sequence(own, last).alias("reach"), F.slice(ranked, 1, first)["sig"].alias("sig"))
-    rows = rows.withColumn("reach", F.explode("reach")).withColumn("sig", F.explode("sig"))
-    rows = rows.select("reach", "sig", "fp", "size", (F.col("reach") == F.col("home")).alias("own"))
-    shared = rows.groupBy("reach", "sig").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low != high").select("reach", "sig")
-    return rows.join(shared, ["reach", "sig"]).distinct()
+    rows = rows.select("fp", "size", F.explode(F.slice(ranked, 1, first)["sig"]).alias("sig"))
+    shared = rows.groupBy("sig").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low != high").select("sig")
+    rows = rows.join(shared, "sig").distinct().withColumn("reach", F.explode(F.sequence(own, last)))
+    return rows.select("reach", "sig", "fp", "size", (F.col("reach") == own).alias("own"))
 
 
 def near_copies(prints: DataFrame, id_col: str = "doc_id", print_col: str = "fingerprint", least: float = 0.8) -> DataFrame:
