@@ -11,7 +11,7 @@ import importlib
 import inspect
 import sys
 
-JOB_MODULES = ["dataset_steps", "charts_profiles", "snapshot_jobs", "runs_lineage", "ingest_jobs", "functions_jobs", "state_jobs"]
+JOB_MODULES = ["dataset_steps", "charts_profiles", "snapshot_jobs", "runs_lineage", "ingest_jobs", "functions_jobs", "state_jobs", "report_jobs"]
 
 
 def jobs() -> dict:

@@ -5,6 +5,8 @@ every row into one task.  These helpers instead *range-partition* the rows on
 (partition keys, order keys, row hash) into ``buckets`` ordered slices, work
 inside each slice with an ordinary window, and stitch the slices together with
 a small per-slice summary table (at most ``buckets`` rows per partition key).
+Exact quantiles need no order of all rows: a sketch tells between which two values
+each one lies, and only the values in between are ranked.
 The row hash and a row id as the last range keys split even a single hot key,
 a run of rows tied on every order key, or many exact copies of one row over
 many slices, so no task holds more than about ``rows / buckets`` rows.
@@ -20,6 +22,11 @@ from pyspark.sql import types as T
 
 from .common import order_exprs
 
+#: The quantile sketch errs by at most this part of a group's values; groups of up to four times as many values are ranked whole.
+QUANTILE_ACCURACY = 20_000
+#: Parts that the rows of a large group are split into where they meet the group's sketch.
+GROUP_PARTS = 32
+
 BUCKET_COL = "_sf_bkt"
 HASH_COL = "_sf_tb"
 ROW_COL = "_sf_row"
@@ -149,57 +156,62 @@ def group_quantiles(
     group_by: Sequence[str] = (),
     quantiles: dict[str, float] | None = None,
     median: str | None = "median",
-    buckets: int | None = None,
+    accuracy: int = QUANTILE_ACCURACY,
 ) -> DataFrame:
     """Exact quantiles per group over the non-null values of ``value``.
 
     ``quantiles`` maps an output name to q: the value at 0-based position
     round((n-1)q) (nearest rank).  ``median`` is the midpoint of the two middle
     values for an even count.  NaN sorts above every number.  Also returns
-    ``_n`` (non-null count).  Groups whose values are all null are absent.
+    ``_n`` (non-null count).  Groups whose values are all null are absent; without
+    groups there always is one row.
+
+    A first pass sketches every group and takes a lower and an upper bound for each
+    quantile.  A second pass counts the values outside the bounds and keeps those
+    within, equal ones as one row, so about 6/``accuracy`` of a large group's values
+    are sorted for each quantile, and never a whole one.
     """
     quantiles = quantiles or {}
-    vals = df.where(F.col(value).isNotNull()).select(*group_by, F.col(value).alias("_sf_v"))
-    n = buckets or default_buckets(df)
-    r = range_buckets(vals, ["_sf_v"], list(group_by), n)
-    w = Window.partitionBy(BUCKET_COL, *group_by).orderBy(F.col("_sf_v").asc_nulls_first(), F.col(HASH_COL), F.col(ROW_COL))
-    local = r.select(*group_by, BUCKET_COL, "_sf_v", (F.row_number().over(w) - 1).alias("_sf_local"))
-    # per (group, slice) counts and offsets, and per-group totals: small tables read from the sliced rows
-    counts = r.groupBy(*group_by, BUCKET_COL).agg(F.count(F.lit(1)).alias("_sf_n"))
-    wo = Window.partitionBy(*group_by).orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_sf_off", F.coalesce(F.sum("_sf_n").over(wo), F.lit(0)))
-    totals = counts.groupBy(*group_by).agg(F.sum("_sf_n").cast(T.LongType()).alias("_n"))
-    wanted = {name: nearest_rank(F.col("_n"), q) for name, q in quantiles.items()}
-    if median:
-        wanted["_sf_mlo"] = F.floor((F.col("_n") - 1) / 2).cast(T.LongType())
-        wanted["_sf_mhi"] = F.ceil((F.col("_n") - 1) / 2).cast(T.LongType())
-    items = F.array(*[F.struct(F.lit(k).alias("_sf_name"), e.alias("_sf_t")) for k, e in wanted.items()])
-    targets = totals.select(*group_by, F.inline(items))
-    # each target position falls in exactly one slice of its group: find it and its position inside the slice
-    ren = {g: f"_sf_g{i}" for i, g in enumerate(group_by)}
-    o = offsets.select(*[F.col(g).alias(ren[g]) for g in group_by], BUCKET_COL, "_sf_n", "_sf_off")
-    cond = (F.col("_sf_t") >= F.col("_sf_off")) & (F.col("_sf_t") < F.col("_sf_off") + F.col("_sf_n"))
-    for g in group_by:
-        cond = cond & F.col(g).eqNullSafe(F.col(ren[g]))
-    located = targets.join(o, cond).select(
-        *[F.col(ren[g]).alias(f"_sf_k{i}") for i, g in enumerate(group_by)], F.col(BUCKET_COL).alias("_sf_kb"),
-        (F.col("_sf_t") - F.col("_sf_off")).alias("_sf_kl"), "_sf_name",
-    )
-    pick = (F.col(BUCKET_COL) == F.col("_sf_kb")) & (F.col("_sf_local") == F.col("_sf_kl"))
-    for i, g in enumerate(group_by):
-        pick = pick & F.col(g).eqNullSafe(F.col(f"_sf_k{i}"))
-    picked = local.join(located, pick).select(*group_by, "_sf_name", "_sf_v")
-    res = picked.groupBy(*group_by).agg(*[F.max(F.when(F.col("_sf_name") == k, F.col("_sf_v"))).alias(k) for k in wanted])
-    rn = {g: f"_sf_h{i}" for i, g in enumerate(group_by)}
-    tot = totals.select(*[F.col(g).alias(rn[g]) for g in group_by], "_n")
-    if group_by:
-        jc = None
-        for g in group_by:
-            c = F.col(g).eqNullSafe(F.col(rn[g]))
-            jc = c if jc is None else jc & c
-        res = res.join(tot, jc).drop(*rn.values())
+    keys = [f"_sf_g{i}" for i in range(len(group_by))]
+    vals = df.where(F.col(value).isNotNull()).select(*[F.col(g).alias(k) for g, k in zip(group_by, keys)], F.col(value).alias("_sf_v"))
+    v = F.col("_sf_v")
+    dtype = vals.schema["_sf_v"].dataType
+    # the sketch knows no NaN: it takes the place of the largest value, which it is ranked with
+    size = F.nanvl(v, F.lit(float("inf")).cast(dtype)) if isinstance(dtype, (T.FloatType, T.DoubleType)) else v
+    margin = 2 / accuracy
+    levels = sorted({*quantiles.values(), *([0.5] if median else [])})
+    shares = [min(1.0, max(0.0, q + side)) for q in levels for side in (-margin, margin)]
+    bounds = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sf_all"), F.percentile_approx(size, shares, accuracy).alias("_sf_b"))
+    bounds = bounds.where(F.col("_sf_all") > 4 * accuracy).select(*[F.col(k).alias(f"{k}b") for k in keys], "_sf_b")
+    if keys:
+        # a group with most of the rows meets its bounds in many tasks
+        bounds = bounds.withColumn("_sf_pb", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
+        vals = vals.withColumn("_sf_p", F.pmod(F.hash(v), F.lit(GROUP_PARTS)))
+        meet = F.col("_sf_p") == F.col("_sf_pb")
+        for k in keys:
+            meet = meet & F.col(k).eqNullSafe(F.col(f"{k}b"))
     else:
-        res = res.crossJoin(tot)  # one row each
+        bounds, meet = F.broadcast(bounds), F.lit(True)  # at most one row
+    b = [F.col("_sf_b")[i] for i in range(len(shares))]
+    # 0 below all bounds; a value equal to a bound has a place of its own, between those on both sides
+    place = sum(((size > x).cast("int") + (size >= x).cast("int") for x in b), F.lit(0))
+    within = F.lit(False)
+    for low, high in zip(b[::2], b[1::2]):
+        within = within | size.between(low, high)
+    whole = F.col("_sf_b").isNull()
+    placed = vals.join(bounds, meet, "left").select(
+        *keys, F.when(whole, 0).otherwise(place).alias("_sf_place"), F.when(whole | within, v).alias("_sf_v")
+    )
+    counted = placed.groupBy(*keys, "_sf_place", "_sf_v").agg(F.count(F.lit(1)).alias("_sf_c"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_sf_place", "_sf_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.select(*keys, "_sf_v", "_sf_c", F.sum("_sf_c").over(upto).alias("_sf_end"), F.sum("_sf_c").over(group).alias("_n"))
+    n = F.col("_n")
+    wanted = {name: nearest_rank(n, q) for name, q in quantiles.items()}
     if median:
-        res = res.withColumn(median, (F.col("_sf_mlo") + F.col("_sf_mhi")) / 2).drop("_sf_mlo", "_sf_mhi")
-    return res
+        wanted["_sf_mlo"], wanted["_sf_mhi"] = F.floor((n - 1) / 2), F.ceil((n - 1) / 2)
+    known = F.coalesce(v, F.raise_error(F.lit("a quantile lies outside the bounds of its sketch")).cast(dtype))
+    at = lambda t: (t >= F.col("_sf_end") - F.col("_sf_c")) & (t < F.col("_sf_end"))
+    found = ranked.groupBy(*keys).agg(F.max("_n").alias("_n"), *[F.max(F.when(at(t), known)).alias(k) for k, t in wanted.items()])
+    middle = [((F.col("_sf_mlo") + F.col("_sf_mhi")) / 2).alias(median)] if median else []
+    return found.select(*[F.col(k).alias(g) for k, g in zip(keys, group_by)], *quantiles, "_n", *middle)
