@@ -44,7 +44,8 @@ def signatures(words: Column) -> Column:
     marked = F.regexp_replace(F.regexp_replace(words, SHORT, ""), RUN, " +")
     chains = F.regexp_extract_all(marked, F.lit(CHAIN), F.lit(1))
     content = lambda chain: F.hash(F.replace(chain, F.lit(" +"), F.lit("")))
-    return F.when(F.size(chains) > 0, F.sort_array(F.array_distinct(F.transform(chains, content))))
+    # nullif names its argument once, so the patterns run once over each text
+    return F.nullif(F.sort_array(F.array_distinct(F.transform(chains, content))), F.array().cast("array<int>"))
 
 
 def fingerprint(text: Column) -> Column:
