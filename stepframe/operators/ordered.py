@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from .common import order_exprs
 
-#: The quantile sketch errs by at most this part of a group's values; groups of up to four times as many values are ranked whole.
+#: The quantile sketch errs by at most one in this many of a group's values; groups of up to four times as many are ranked whole.
 QUANTILE_ACCURACY = 20_000
 #: Parts that the rows of a large group are split into where they meet the group's sketch.
 GROUP_PARTS = 32
