@@ -47,6 +47,12 @@ def test_ordered_fill_windows_are_sliced(spark):
     assert big and all("_sf_bkt" in w for w in big)
 
 
+def test_no_fill_reads_the_rest_of_a_slice_for_every_row(spark):
+    text = explain(dataset_steps.fill_backward_by_key(spark, data_dir("sf0.01")))
+    assert "unboundedpreceding$(), currentrow$()" in text
+    assert "currentrow$(), unboundedfollowing$()" not in text and "1, unboundedfollowing$()" not in text
+
+
 def test_chart_and_profile_plans_build(spark):
     for df in (charts_profiles.chart_boxplot(spark, data_dir("sf0.01")), runs_lineage.run_compare(spark, data_dir("sf0.01"))):
         assert "== Physical Plan ==" in explain(df)
