@@ -5,7 +5,8 @@ them up in arrival (modification time) order and records which files it has
 seen in the checkpoint; each file is read whole and split into numbered lines.  Each micro-batch is parsed, checked and committed as the
 snapshot whose id is the batch id: a batch replayed after a restart rewrites
 its own snapshot instead of adding a second one, and records already in the
-table (a re-delivered file) are not added again.
+table (a re-delivered file) are not added again.  A batch takes files up to a
+total size, so that many small files do not cost one commit each.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def commit_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_pat
     """
     store = versioned.SnapshotStore(spark, store_path)
     good, bad = landing.read_ndjson_lines(batch)
+    good = good.dropDuplicates(["file_name", "line_no"])  # a file may lie in one batch twice
     earlier = store.log().where((F.col("table_id") == TABLE_ID) & (F.col("snapshot_id") < batch_id))
     prev = earlier.agg(F.max("snapshot_id")).first()[0]
     if prev is not None:
@@ -74,7 +76,7 @@ def start(
     store_path: str,
     checkpoint_dir: str,
     checks: Sequence[Mapping] = (),
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = 1 << 30,
     available_now: bool = True,
     file_name: Callable[[F.Column], F.Column] | None = None,
 ) -> StreamingQuery:
@@ -83,7 +85,7 @@ def start(
     ``availableNow`` processes what has arrived, then stops.  ``file_name`` maps
     a file's path to the name recorded with its records (default: the path).
     """
-    stream = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).load(source_dir)
+    stream = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger).load(source_dir)
     lines = file_lines(stream.select("path", "content"), file_name)
     writer = (
         lines.writeStream.foreachBatch(lambda df, bid: commit_batch(spark, df, bid, store_path, checks))

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stepframe.streaming import landing_ingest, run_log
+from stepframe.tables.versioned import SnapshotStore
 
 
 def _write(folder, name, lines, mtime):
@@ -40,6 +41,18 @@ def test_ndjson_ingest_exactly_once_across_restart(spark):
     assert [r[0] for r in quarantined] == [4, 4]  # the broken line, once per delivery
 
 
+def test_small_files_share_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="ingest-", dir=os.environ.get("TMPDIR", "/tmp"))
+    src, table = f"{work}/in", f"{work}/table"
+    os.makedirs(src)
+    for i in range(6):  # made-up records; the last file is the first one delivered again
+        _write(src, f"f{i % 5}.{i}", [json.dumps({"user_id": i % 5})], 1_700_000_000 + i)
+    name = lambda p: F.regexp_extract(p, r"(f\d)\.\d$", 1)
+    landing_ingest.start(spark, f"{src}/*", table, f"{work}/ckpt", file_name=name).awaitTermination()
+    assert sorted(r.user_id for r in landing_ingest.read_table(spark, table).collect()) == [0, 1, 2, 3, 4]
+    assert SnapshotStore(spark, table).log().count() == 1
+
+
 def test_run_log_totals_count_runs_once(spark):
     work = tempfile.mkdtemp(prefix="runs-", dir=os.environ.get("TMPDIR", "/tmp"))
     src, out, ckpt = f"{work}/in", f"{work}/out", f"{work}/ckpt"
