@@ -1,4 +1,4 @@
-"""Data health checks, evaluated together in one aggregation over the data.
+"""Data health checks, evaluated together over the data, however many there are.
 
 A check is ``{check_id, check_type, config (dict), critical}``.  Types:
 
@@ -12,8 +12,9 @@ A check is ``{check_id, check_type, config (dict), critical}``.  Types:
 * ``duplicate_percentage`` 100 * (1 - distinct rows / rows) <= ``threshold`` over ``columns`` (default all)
 
 A missing column or an unknown type fails without measuring.  ``observed`` is
-the measured number.  The check list is metadata (a handful per dataset); the
-measures of all checks come from a single ``agg`` over the data.
+the measured number.  The check list is metadata; checks that need the same
+measure share it.  Counts and extremes of all checks come from a single ``agg``
+over the data, and all distinct counts from one more over short digests of the rows.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,10 +47,46 @@ def _is_float_col(df: DataFrame, name: str) -> bool:
     return df.schema[name].dataType.typeName() in ("double", "float")
 
 
+def _distinct_name(columns: Sequence[str]) -> str:
+    return f"distinct rows of {json.dumps(columns)}"
+
+
+def _count_distinct(columns: Sequence[str]) -> Column:
+    return F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in columns]))
+
+
+def _digests(df: DataFrame, name: str) -> list[Column]:
+    """96 bits that tell the values of a column apart; null is a value too."""
+    c, kind = F.col(f"`{name}`"), df.schema[name].dataType
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, (T.FloatType, T.DoubleType)):
+        c = F.transform(c, lambda x: x + F.lit(0.0))  # -0.0 equals 0.0
+    if isinstance(kind, (T.ArrayType, T.StructType, T.MapType)):
+        c = F.to_json(c)  # a hash passes over nulls within
+    return [F.xxhash64(c), F.hash(c)]
+
+
+def distinct_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> list[int]:
+    """How many different rows ``df`` has in each set of columns, from one aggregation.
+
+    Rows are told apart by digests of 96 bits, so what is moved for a set does not depend on the width of its columns.
+    """
+    names = list(dict.fromkeys(c for columns in sets for c in columns))
+    at = {c: [F.col(f"_h{i}"), F.col(f"_g{i}")] for i, c in enumerate(names)}
+    coded = df.select(*[d.alias(a) for i, c in enumerate(names) for d, a in zip(_digests(df, c), (f"_h{i}", f"_g{i}"))])
+    rows = []
+    for i, columns in enumerate(sets):
+        own = [d for c in columns for d in at[c]]
+        h, g = own if len(columns) == 1 else (F.xxhash64(*own), F.hash(*own))
+        rows.append(F.struct(F.lit(i).alias("i"), h.alias("h"), g.alias("g")))
+    found = dict(coded.select(F.inline(F.array(*rows))).distinct().groupBy("i").count().collect())
+    return [found.get(i, 0) for i in range(len(sets))]
+
+
 def _plan(df: DataFrame, check: Mapping) -> tuple[dict, callable]:
     """The measures a check needs, by name, and a function turning their values into (passed, observed, message).
 
-    Checks that need the same measure name it alike, so it is computed once.
+    A measure is an aggregate, or a list of columns whose distinct rows are counted. Checks that need the same measure
+    name it alike, so it is computed once.
     """
     ctype = check["check_type"]
     cfg = check.get("config") or {}
@@ -105,13 +142,13 @@ def _plan(df: DataFrame, check: Mapping) -> tuple[dict, callable]:
         return exprs, assess
     if ctype == "column_unique":
         col = cfg["column"]
-        k = f"distinct {col}"
+        k = _distinct_name([col])
 
         def assess(r):
             d = r[k]
             exp = _num(cfg.get("expected_unique"))
             return (exp is None or d == exp), float(d), f"{d} distinct values"
-        return {k: F.count_distinct(F.struct(F.col(f"`{col}`").alias("v")))}, assess
+        return {k: [col]}, assess
     if ctype == "column_range":
         col = cfg["column"]
         c = F.col(f"`{col}`")
@@ -134,8 +171,8 @@ def _plan(df: DataFrame, check: Mapping) -> tuple[dict, callable]:
             return ok, float(mn), f"range {mn}..{mx}"
         return exprs, assess
     # duplicate_percentage
-    listed = [c for c in dict.fromkeys(cfg.get("columns") or [])] or list(df.columns)
-    k = f"distinct rows of {json.dumps(listed)}"
+    listed = sorted(set(cfg.get("columns") or df.columns))
+    k = _distinct_name(listed)
 
     def assess(r):
         n = r["__rows"]
@@ -143,7 +180,7 @@ def _plan(df: DataFrame, check: Mapping) -> tuple[dict, callable]:
         thr = _num(cfg.get("threshold"))
         thr = 0.0 if thr is None else thr
         return pct <= thr, pct, f"duplicate percentage {pct:.2f}%"
-    return {k: F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in listed]))}, assess
+    return {k: listed}, assess
 
 
 def parse_checks(rows: Sequence[Mapping]) -> list[dict]:
@@ -166,11 +203,13 @@ def _assessed(plans: Sequence[tuple], measured: Mapping) -> list[tuple]:
 
 
 def evaluate_checks(df: DataFrame, checks: Sequence[Mapping]) -> list[tuple]:
-    """(check_id, check_type, critical, passed, observed, message) per check, from one aggregation."""
+    """(check_id, check_type, critical, passed, observed, message) per check."""
     plans = [(c, *_plan(df, c)) for c in checks]
     measures = {k: e for _, own, _ in plans for k, e in own.items()}
-    row = df.agg(F.count(F.lit(1)).alias("__rows"), *[e.alias(k) for k, e in measures.items()]).first()
-    return _assessed(plans, row.asDict())
+    sets = {k: e for k, e in measures.items() if isinstance(e, list)}
+    row = df.agg(F.count(F.lit(1)).alias("__rows"), *[e.alias(k) for k, e in measures.items() if k not in sets]).first()
+    distinct = dict(zip(sets, distinct_counts(df, list(sets.values())))) if sets else {}
+    return _assessed(plans, {**row.asDict(), **distinct})
 
 
 def evaluate_table_checks(
@@ -184,7 +223,8 @@ def evaluate_table_checks(
     plans = {t: [(c, *_plan(rows.select(*columns[t]), c)) for c in own] for t, own in checks.items()}
     measures = {k: e for own in plans.values() for _, needed, _ in own for k, e in needed.items()}
     wanted = rows.where(F.col(key).isin(*plans)) if plans else rows.limit(0)
-    found = wanted.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"), *[e.alias(k) for k, e in measures.items()])
+    exprs = [(_count_distinct(e) if isinstance(e, list) else e).alias(k) for k, e in measures.items()]
+    found = wanted.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"), *exprs)
     measured = {r[key]: r.asDict() for r in found.collect()}  # one row per table
     empty = {"__rows": 0, **{k: None if k.startswith(("min ", "max ")) else 0 for k in measures}}
     return {t: _assessed(own, measured.get(t, empty)) for t, own in plans.items()}

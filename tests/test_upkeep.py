@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from helpers import duck
 from stepframe.jobs import runs_lineage, snapshot_jobs
-from stepframe.operators.checks import evaluate_checks, evaluate_table_checks
+from stepframe.operators.checks import _plan, distinct_counts, evaluate_checks, evaluate_table_checks
 from stepframe.plans import lineage
 from stepframe.tables.versioned import SnapshotStore
 
@@ -83,3 +83,17 @@ def test_checks_of_many_tables_equal_those_of_each_alone(spark):
     found = evaluate_table_checks(rows, "t", {t: checks for t in columns}, columns)
     assert found == {t: evaluate_checks(rows.where(F.col("t") == t).select(*own), checks) for t, own in columns.items()}
     assert evaluate_table_checks(rows, "t", {}, {}) == {}
+
+
+def test_distinct_rows_of_many_column_sets(spark):
+    data = [(1, "a", 0.0, ["x", None]), (1, "a", -0.0, ["x"]), (None, "a", float("nan"), None), (None, None, float("nan"), []), (2, "", None, [None, "x"])]
+    rows = spark.createDataFrame(data, "n long, s string, d double, l array<string>")
+    sets = [["n"], ["s"], ["d"], ["l"], ["n", "s"], ["d", "n"], ["d", "l", "n", "s"]]
+    assert distinct_counts(rows, sets) == [rows.select(*columns).distinct().count() for columns in sets]
+    assert distinct_counts(rows.limit(0), sets) == [0] * len(sets)
+
+
+def test_checks_of_the_same_columns_share_one_count(spark):
+    rows = spark.createDataFrame([(1, 2)], "a long, b long")
+    kinds = [{"columns": ["a", "b"]}, {"columns": ["b", "a", "b"]}, {}]
+    assert len({name for config in kinds for name in _plan(rows, {"check_type": "duplicate_percentage", "config": config})[0]}) == 1
