@@ -14,7 +14,8 @@ A check is ``{check_id, check_type, config (dict), critical}``.  Types:
 A missing column or an unknown type fails without measuring.  ``observed`` is
 the measured number.  The check list is metadata; checks that need the same
 measure share it.  Counts and extremes of all checks come from a single ``agg``
-over the data, and all distinct counts from one more over short digests of the rows.
+over the data, and all distinct counts from one more read, which moves short digests
+of the rows, packed by many.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import chain, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +36,10 @@ from pyspark.sql import types as T
 from .filters import parse_datetime
 
 CHECK_TYPES = {"row_count", "column_count", "column_null", "null_percentage", "column_unique", "column_range", "duplicate_percentage"}
+#: Rows whose digests are sorted and packed together, and the bits that deal the digests of a set out to tasks.
+PACKED_ROWS = 200_000
+PART_BITS = 7
+TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 RESULT_SCHEMA = "check_id string, check_type string, critical boolean, passed boolean, observed double, message string"
 
 
@@ -43,8 +52,16 @@ def _num(v):
         return None
 
 
-def _is_float_col(df: DataFrame, name: str) -> bool:
-    return df.schema[name].dataType.typeName() in ("double", "float")
+def _nulls(name: str) -> Column:
+    return F.count_if(F.col(f"`{name}`").isNull())
+
+
+def _extreme(function: Callable[[Column], Column], name: str, kind: T.DataType) -> Column:
+    """The least or greatest value of a column as a number, without NaN; times count in seconds since 1970."""
+    c = F.col(f"`{name}`")
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        c = F.when(~F.isnan(c), c)
+    return F.unix_micros(function(c).cast("timestamp")) / 1e6 if isinstance(kind, TIMES) else function(c).try_cast("double")
 
 
 def _distinct_name(columns: Sequence[str]) -> str:
@@ -56,7 +73,7 @@ def _count_distinct(columns: Sequence[str]) -> Column:
 
 
 def _digests(df: DataFrame, name: str) -> list[Column]:
-    """96 bits that tell the values of a column apart; null is a value too."""
+    """Two hashes that tell the values of a column apart; null is a value too."""
     c, kind = F.col(f"`{name}`"), df.schema[name].dataType
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, (T.FloatType, T.DoubleType)):
         c = F.transform(c, lambda x: x + F.lit(0.0))  # -0.0 equals 0.0
@@ -65,10 +82,54 @@ def _digests(df: DataFrame, name: str) -> list[Column]:
     return [F.xxhash64(c), F.hash(c)]
 
 
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(set, part, digests): the different digests of each set of columns among ``PACKED_ROWS`` rows at a time.
+
+    The batches hold two columns of digests for each set. Sorted digests share their first bytes, which are laid side by
+    side, so compression leaves little of them.
+    """
+    held, rows = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            rows += batch.num_rows
+        if rows and (batch is None or rows >= PACKED_ROWS):
+            table = pa.Table.from_batches(held)
+            found = []
+            for i in range(table.num_columns // 2):
+                first, second = _sorted_unique(table.column(2 * i).to_numpy().view("u8"), table.column(2 * i + 1).to_numpy().astype("u2"))
+                ends = np.searchsorted(first >> np.uint64(64 - PART_BITS), np.arange(1 << PART_BITS, dtype="u8"), "right")
+                for part, (start, end) in enumerate(pairwise([0, *ends.tolist()])):
+                    if end > start:
+                        planes = first[start:end].astype(">u8").view("u1").reshape(-1, 8).T
+                        found.append((i, part, planes.tobytes() + second[start:end].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int32(), pa.int32(), pa.binary()))], ["set", "part", "digests"])
+            held, rows = [], 0
+
+
+def _sorted_unique(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    new = np.ones(len(first), bool)
+    new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+    return first[new], second[new]
+
+
+def _counted(packs: pa.Table) -> pa.Table:
+    """How many different digests the packs of one part of a set hold."""
+    first, second = [], []
+    for pack in packs.column("digests").to_pylist():
+        n = len(pack) // 10
+        first.append(np.frombuffer(pack, "u1", 8 * n).reshape(8, n).T.copy().view(">u8").ravel().astype("u8"))
+        second.append(np.frombuffer(pack, "u2", n, 8 * n))
+    found = len(_sorted_unique(np.concatenate(first), np.concatenate(second))[0])
+    return pa.table({"set": packs.column("set").slice(0, 1), "n": pa.array([found], pa.int64())})
+
+
 def distinct_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> list[int]:
-    """How many different rows ``df`` has in each set of columns, from one aggregation.
+    """How many different rows ``df`` has in each set of columns, from one read.
 
-    Rows are told apart by digests of 96 bits, so what is moved for a set does not depend on the width of its columns.
+    Rows are told apart by digests of 80 bits, so what is moved for a set does not depend on the width of its columns.
     """
     names = list(dict.fromkeys(c for columns in sets for c in columns))
     at = {c: [F.col(f"_h{i}"), F.col(f"_g{i}")] for i, c in enumerate(names)}
@@ -77,16 +138,18 @@ def distinct_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> list[int]:
     for i, columns in enumerate(sets):
         own = [d for c in columns for d in at[c]]
         h, g = own if len(columns) == 1 else (F.xxhash64(*own), F.hash(*own))
-        rows.append(F.struct(F.lit(i).alias("i"), h.alias("h"), g.alias("g")))
-    found = dict(coded.select(F.inline(F.array(*rows))).distinct().groupBy("i").count().collect())
+        rows += [h.alias(f"h{i}"), g.alias(f"g{i}")]
+    packs = coded.select(*rows).mapInArrow(_packed, "set int, part int, digests binary")
+    counts = packs.groupBy("set", "part").applyInArrow(_counted, "set int, n bigint")
+    found = dict(counts.groupBy("set").agg(F.sum("n")).collect())
     return [found.get(i, 0) for i in range(len(sets))]
 
 
 def _plan(df: DataFrame, check: Mapping) -> tuple[dict, callable]:
     """The measures a check needs, by name, and a function turning their values into (passed, observed, message).
 
-    A measure is an aggregate, or a list of columns whose distinct rows are counted. Checks that need the same measure
-    name it alike, so it is computed once.
+    A measure is a function that makes an aggregate, or a list of columns whose distinct rows are counted. Checks that
+    need the same measure name it alike, so its aggregate is made and computed once.
     """
     ctype = check["check_type"]
     cfg = check.get("config") or {}
@@ -127,9 +190,9 @@ def _plan(df: DataFrame, check: Mapping) -> tuple[dict, callable]:
             thr = _num(cfg.get("threshold"))
             thr = 0.0 if thr is None else thr
             return pct <= thr, pct, f"null percentage {pct:.2f}%"
-        return {k: F.count_if(F.col(f"`{col}`").isNull())}, assess
+        return {k: partial(_nulls, col)}, assess
     if ctype == "null_percentage":
-        exprs = {f"nulls {c}": F.count_if(F.col(f"`{c}`").isNull()) for c in df.columns}
+        exprs = {f"nulls {c}": partial(_nulls, c) for c in df.columns}
 
         def assess(r):
             n = r["__rows"]
@@ -151,16 +214,12 @@ def _plan(df: DataFrame, check: Mapping) -> tuple[dict, callable]:
         return {k: [col]}, assess
     if ctype == "column_range":
         col = cfg["column"]
-        c = F.col(f"`{col}`")
-        if _is_float_col(df, col):
-            c = F.when(~F.isnan(c), c)
         kind = df.schema[col].dataType
-        timed = isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType))
+        timed = isinstance(kind, TIMES)
         if not timed and not isinstance(kind, (T.NumericType, T.StringType, T.BooleanType)):
             return {}, lambda r: (False, None, f"a range cannot be checked on {kind.simpleString()}")
-        number = (lambda x: F.unix_micros(x.cast("timestamp")) / 1e6) if timed else (lambda x: x.try_cast("double"))
         limit = (lambda v: parse_datetime(v).replace(tzinfo=dt.timezone.utc).timestamp() if isinstance(v, str) else _num(v)) if timed else _num
-        exprs = {f"min {col}": number(F.min(c)), f"max {col}": number(F.max(c))}
+        exprs = {f"min {col}": partial(_extreme, F.min, col, kind), f"max {col}": partial(_extreme, F.max, col, kind)}
 
         def assess(r):
             mn, mx = r[f"min {col}"], r[f"max {col}"]
@@ -207,7 +266,7 @@ def evaluate_checks(df: DataFrame, checks: Sequence[Mapping]) -> list[tuple]:
     plans = [(c, *_plan(df, c)) for c in checks]
     measures = {k: e for _, own, _ in plans for k, e in own.items()}
     sets = {k: e for k, e in measures.items() if isinstance(e, list)}
-    row = df.agg(F.count(F.lit(1)).alias("__rows"), *[e.alias(k) for k, e in measures.items() if k not in sets]).first()
+    row = df.agg(F.count(F.lit(1)).alias("__rows"), *[make().alias(k) for k, make in measures.items() if k not in sets]).first()
     distinct = dict(zip(sets, distinct_counts(df, list(sets.values())))) if sets else {}
     return _assessed(plans, {**row.asDict(), **distinct})
 
@@ -220,10 +279,11 @@ def evaluate_table_checks(
     ``key`` names the column that tells the tables apart; ``checks`` and ``columns`` hold each table's checks and the
     columns it has. A table without rows is measured as empty.
     """
-    plans = {t: [(c, *_plan(rows.select(*columns[t]), c)) for c in own] for t, own in checks.items()}
+    frames = {names: rows.select(*names) for names in {tuple(columns[t]) for t in checks}}
+    plans = {t: [(c, *_plan(frames[tuple(columns[t])], c)) for c in own] for t, own in checks.items()}
     measures = {k: e for own in plans.values() for _, needed, _ in own for k, e in needed.items()}
-    wanted = rows.where(F.col(key).isin(*plans)) if plans else rows.limit(0)
-    exprs = [(_count_distinct(e) if isinstance(e, list) else e).alias(k) for k, e in measures.items()]
+    wanted = rows.join(F.broadcast(rows.sparkSession.createDataFrame([(t,) for t in plans], f"`{key}` string")), key, "left_semi")
+    exprs = [(_count_distinct(e) if isinstance(e, list) else e()).alias(k) for k, e in measures.items()]
     found = wanted.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"), *exprs)
     measured = {r[key]: r.asDict() for r in found.collect()}  # one row per table
     empty = {"__rows": 0, **{k: None if k.startswith(("min ", "max ")) else 0 for k in measures}}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from helpers import duck
 from stepframe.jobs import runs_lineage, snapshot_jobs
+from stepframe.operators import checks
 from stepframe.operators.checks import _plan, distinct_counts, evaluate_checks, evaluate_table_checks
 from stepframe.plans import lineage
 from stepframe.tables.versioned import SnapshotStore
@@ -97,3 +98,22 @@ def test_checks_of_the_same_columns_share_one_count(spark):
     rows = spark.createDataFrame([(1, 2)], "a long, b long")
     kinds = [{"columns": ["a", "b"]}, {"columns": ["b", "a", "b"]}, {}]
     assert len({name for config in kinds for name in _plan(rows, {"check_type": "duplicate_percentage", "config": config})[0]}) == 1
+
+
+def test_distinct_counts_move_packs_of_digests(spark):
+    rows = spark.range(1000, numPartitions=2).select("id", (F.col("id") % 7).alias("day"), F.when(F.col("id") > 4, F.lit("x")).alias("note"))
+    rows = rows.unionAll(rows)
+    assert distinct_counts(rows, [["id"], ["day"], ["note"], ["day", "note"], ["id", "note"]]) == [1000, 7, 2, 12, 1000]
+    assert distinct_counts(rows.limit(0), [["id"]]) == [0]
+    coded = rows.select(F.xxhash64("id").alias("h"), F.hash("id").alias("g")).coalesce(1)
+    packs = coded.mapInArrow(checks._packed, "set int, part int, digests binary").agg(F.sum(F.length("digests"))).first()[0]
+    assert packs == 10 * 1000  # one digest of ten bytes for each value
+
+
+def test_checks_make_each_aggregate_once(spark, monkeypatch):
+    made = []
+    count_if = F.count_if
+    monkeypatch.setattr(checks.F, "count_if", lambda c: made.append(c) or count_if(c))
+    own = [{"check_id": str(i), "check_type": "null_percentage", "config": {"threshold": i}, "critical": True} for i in range(30)]
+    results = evaluate_checks(spark.range(4).withColumn("none", F.lit(None).cast("int")), own)
+    assert [r[4] for r in results] == [50.0] * 30 and len(made) == 2
