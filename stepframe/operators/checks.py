@@ -282,7 +282,8 @@ def evaluate_table_checks(
     frames = {names: rows.select(*names) for names in {tuple(columns[t]) for t in checks}}
     plans = {t: [(c, *_plan(frames[tuple(columns[t])], c)) for c in own] for t, own in checks.items()}
     measures = {k: e for own in plans.values() for _, needed, _ in own for k, e in needed.items()}
-    wanted = rows.join(F.broadcast(rows.sparkSession.createDataFrame([(t,) for t in plans], f"`{key}` string")), key, "left_semi")
+    named = rows.sparkSession.createDataFrame([(t,) for t in plans], T.StructType([T.StructField(key, rows.schema[key].dataType)]))
+    wanted = rows.join(F.broadcast(named), key, "left_semi")  # one row per table: metadata
     exprs = [(_count_distinct(e) if isinstance(e, list) else e()).alias(k) for k, e in measures.items()]
     found = wanted.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"), *exprs)
     measured = {r[key]: r.asDict() for r in found.collect()}  # one row per table

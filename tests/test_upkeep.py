@@ -117,3 +117,13 @@ def test_checks_make_each_aggregate_once(spark, monkeypatch):
     own = [{"check_id": str(i), "check_type": "null_percentage", "config": {"threshold": i}, "critical": True} for i in range(30)]
     results = evaluate_checks(spark.range(4).withColumn("none", F.lit(None).cast("int")), own)
     assert [r[4] for r in results] == [50.0] * 30 and len(made) == 2
+
+
+def test_tables_with_the_same_columns_are_planned_on_one_frame(spark, monkeypatch):
+    frames, plan = [], checks._plan
+    monkeypatch.setattr(checks, "_plan", lambda df, check: frames.append(df) or plan(df, check))
+    rows = spark.range(40).select(F.col("id").cast("string").alias("t"), F.when(F.col("id") > 9, F.col("id")).alias("v"))
+    own = [{"check_id": "v", "check_type": "column_null", "config": {"column": "v"}, "critical": True}]
+    found = evaluate_table_checks(rows, "t", {str(t): own for t in range(41)}, {str(t): ["v"] for t in range(41)})
+    assert [found[str(t)][0][3] for t in range(41)] == [False] * 10 + [True] * 31
+    assert len({id(df) for df in frames}) == 1
