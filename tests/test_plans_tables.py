@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import json
 import os
 import tempfile
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from stepframe.functions import udfs
+from stepframe.jobs import runs_lineage
 from stepframe.operators import checks, inference
 from stepframe.plans import analyses, lineage
 from stepframe.plans.pipeline import plan_text, resolve_steps, run_steps
@@ -332,3 +334,59 @@ def test_file_readers_and_writers_round_trip(spark):
     back = files.read_back(spark, paths, out.schema)
     for fmt in ("csv", "ndjson", "parquet"):
         assert files.count_differences(back[fmt], out) == 0, fmt
+
+
+def saved_tables(spark, folder, copies):
+    """Tables of ``copies`` times three sources, a CSV file, a record file and a stored table, each read by an analysis of two tabs."""
+    sources, files, log, rows, saved = [], [], [], [], []
+    for k in range(copies):
+        files += [(f"{k}.csv", "csv", n, line) for n, line in enumerate(["# made", "Town;n;N", f"Oslo;{k};2024-01-02", '"a;b";;'], 1) for _ in range(2)]
+        files += [(f"{k}.nd", "ndjson", n, line) for n, line in enumerate([f'{{"n": {k}, "on": "2024-01-02"}}', '{"N": [1], "on": null}', "{} {}"], 1)]
+        log += [(f"t{k}", 10 * k + 1, None, "append", "main"), (f"t{k}", 10 * k + 2, 10 * k + 1, "append", "main"), (f"t{k}", 10 * k + 3, None, "append", "dev")]
+        rows += [(f"t{k}", 10 * k + n, n, "x", n) for n in (1, 2, 3)]
+        sources += [
+            (f"c{k}", "file", {"file_type": "csv", "file_path": f"{k}.csv", "delimiter": ";", "skip_rows": 1}),
+            (f"r{k}", "file", {"file_type": "ndjson", "file_path": f"{k}.nd"}),
+            (f"t{k}", "iceberg", {"branch": "main"}),
+        ]
+    sources.append(("bad", "file", {"file_type": "csv", "file_path": "0.csv", "delimiter": "::"}))
+    for name, _, _ in sources:
+        tabs = [{"id": "all", "datasource": {"datasource_id": name}, "steps": []}, {"id": "fails", "datasource": {"datasource_id": name}, "steps": [{"id": "s", "type": "none"}]}]
+        saved.append((f"of {name}", json.dumps({"tabs": tabs})))
+    schema = json.dumps(dict.fromkeys(("name", "value"), "x"))
+    for name, data, types in (
+        ("datasources", [(i, kind, json.dumps(config)) for i, kind, config in sources], "datasource_id string, source_type string, config string"),
+        ("analyses", saved, "analysis_id string, pipeline_definition string"),
+        ("landing_lines", files, "file_name string, file_format string, line_no long, line string"),
+        ("snapshot_log", [(*r, schema, dt.datetime(2024, 1, 1)) for r in log], "datasource_id string, snapshot_id long, parent_snapshot_id long, operation string, branch string, schema_json string, committed_at timestamp_ntz"),
+        ("snapshot_rows", [(*r, None) for r in rows], "datasource_id string, snapshot_id long, row_id long, name string, value long, extra string"),
+        ("dataset_rows", [(1,)], "row_id long"),
+    ):
+        spark.createDataFrame(data, types).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder, {i: config for i, _, config in sources}
+
+
+def test_saved_analyses_read_their_sources_in_common_jobs(spark, tmp_path):
+    jobs = lambda: set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    ran = []
+    for copies in (1, 12):
+        folder, configs = saved_tables(spark, str(tmp_path / str(copies)), copies)
+        before = jobs()
+        found = runs_lineage.run_saved_analysis(spark, folder)
+        ran.append(len(jobs() - before))
+        got = {(r.analysis_id, r.tab_id): (r.status, r.row_count, r.columns) for r in found.collect()}
+        for k in range(copies):
+            assert got[f"of c{k}", "all"] == ("success", 2, ["Town", "n", "N_1"])
+            assert got[f"of r{k}", "all"] == ("success", 2, ["N", "n_1", "on"])
+            assert got[f"of t{k}", "all"] == ("success", 2, ["row_id", "name", "value", "extra"])
+            assert got[f"of c{k}", "fails"][0] == "failed"
+        assert got["of bad", "all"][0] == "failed" and len(got) == 6 * copies + 2
+    # a few jobs for each result, none to find out about each source
+    assert ran[1] - ran[0] < 2 * 33
+    resolve = runs_lineage.source_resolver(spark, folder, set(configs))
+    for name in ("c3", "r3"):
+        alone = runs_lineage.file_source(spark, folder, configs[name])
+        assert resolve(name).dtypes == alone.dtypes and sorted(resolve(name).collect(), key=str) == sorted(alone.collect(), key=str)
+    before = jobs()
+    assert len(resolve("c5").columns) == 3 and len(resolve("r5").columns) == 3 and len(resolve("t5").columns) == 4
+    assert jobs() == before
