@@ -381,6 +381,8 @@ def test_saved_analyses_read_their_sources_in_common_jobs(spark, tmp_path):
             assert got[f"of t{k}", "all"] == ("success", 2, ["row_id", "name", "value", "extra"])
             assert got[f"of c{k}", "fails"][0] == "failed"
         assert got["of bad", "all"][0] == "failed" and len(got) == 6 * copies + 2
+        pages = {(r.analysis_id, r.tab_id): r for r in runs_lineage.preview_analysis_step(spark, folder).collect()}
+        assert sorted(map(json.loads, pages[f"of t{copies - 1}", "all"].page_rows), key=str) == [{"row_id": n, "name": "x", "value": n} for n in (1, 2)]
     # a few jobs for each result, none to find out about each source
     assert ran[1] - ran[0] < 2 * 33
     resolve = runs_lineage.source_resolver(spark, folder, set(configs))
