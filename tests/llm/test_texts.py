@@ -209,6 +209,26 @@ def test_near_copies_match_brute_force(spark):
     assert spot_signatures.near_copies(rows.limit(0)).count() == 0
 
 
+def test_versions_of_one_text_are_not_all_compared(spark, monkeypatch):
+    draw = random.Random(19)
+    fresh = iter(range(1000, 10**6))
+    sets = [{*range(26), *(next(fresh) for _ in range(4))} for _ in range(200)]  # too unlike each other
+    for _ in range(200):
+        edits = draw.randint(1, 5)
+        sets.append({*draw.sample(range(100, 125), 25 - edits), *(draw.choice([next(fresh), draw.randint(200, 230)]) for _ in range(edits))})
+    alike = np.array([[len(a & b) / len(a | b) >= 0.8 for b in sets] for a in sets])
+    group = np.arange(len(sets))
+    for _ in sets:
+        group = np.where(alike, group, len(sets)).min(axis=1)
+    compared, likeness = spark.sparkContext.accumulator(0), spot_signatures.likeness
+    count = F.udf(lambda size: compared.add(1) or True, "boolean")
+    monkeypatch.setattr(spot_signatures, "likeness", lambda a, b, least: F.when(count(F.size(a)), likeness(a, b, least)))
+    rows = spark.createDataFrame([(k, sorted(s)) for k, s in enumerate(sets)], "doc_id long, fingerprint array<int>")
+    found = {r.doc_id: r.component for r in spot_signatures.near_copies(rows).collect()}
+    assert found == dict(enumerate(group.tolist()))
+    assert len(sets) < compared.value < 20 * len(sets)
+
+
 def test_cuts_are_the_cheapest():
     draw = random.Random(9)
     for _ in range(100):
